@@ -114,14 +114,15 @@ def summary_text(user: Column, location: Column, avg: Column, n: Column) -> Colu
 
 
 def session_summaries(spark: SparkSession, tables_dir: str, gap: str = SESSION_GAP,
-                      threshold: int = THRESHOLD) -> DataFrame:
+                      threshold: int = THRESHOLD, bucket: str = "10 minutes") -> DataFrame:
     """Alert sessions with their bounds, before rendering and de-duplication.
 
     Replayed copies of a message are dropped inside the session shuffle;
     producer retries (new offsets) count again.
     """
     rows = readings(messages(spark, tables_dir))
-    return alert_sessions(rows, threshold=threshold, gap=gap, distinct_on=MESSAGE_ID)
+    return alert_sessions(rows, threshold=threshold, gap=gap, distinct_on=MESSAGE_ID,
+                          bucket=bucket)
 
 
 def session_alerts(spark: SparkSession, tables_dir: str, gap: str = SESSION_GAP,

@@ -91,9 +91,10 @@ def late_timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def windowed_sum(spark: SparkSession, tables_dir: str, window: str = WINDOW,
-                 delay: str = DELAY) -> DataFrame:
+                 delay: str = DELAY, arrival_range: str = ARRIVAL_RANGE) -> DataFrame:
     """Sum and count of kept (not late) values per event-time window."""
-    kept = traced(spark, tables_dir, window=window, delay=delay).where(~F.col("late"))
+    kept = traced(spark, tables_dir, window=window, delay=delay, arrival_range=arrival_range) \
+        .where(~F.col("late"))
     size = interval_ms(window)
     agg = kept.groupBy("window_start_ms").agg(
         F.sum(F.col("value").cast("long")).alias("total"), F.count(F.lit(1)).alias("kept"))
