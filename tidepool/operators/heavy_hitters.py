@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.session import ensure_on_executors
+
 _SUMMARY_SCHEMA = "item string, count long, removed long, seen long"
 
 
@@ -67,6 +69,7 @@ def heavy_hitters(items: DataFrame, column: str, report_fraction: float,
     if not 0 < error_fraction < report_fraction:
         raise ValueError("need 0 < error_fraction < report_fraction")
     k = math.ceil(1.0 / error_fraction)
+    ensure_on_executors(items.sparkSession)
     merged = items.select(F.col(column).cast("string").alias("item")) \
         .mapInPandas(_summarize(k), _SUMMARY_SCHEMA) \
         .groupBy("item").agg(F.sum("count").alias("count"), F.sum("removed").alias("removed"),

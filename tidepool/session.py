@@ -55,3 +55,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tidepool/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_on_executors(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Operators that run pandas code in tasks pickle functions of this package.
+    On a cluster, install the package on the executors or pass it with
+    ``--py-files``; when a probe task finds it missing, the package is zipped
+    on the driver and added with ``addPyFile``, once per application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    # The probe uses builtins only, so it unpickles even where the package is missing.
+    probe = sc.parallelize([0], 1).map(
+        lambda _: __import__("importlib.util").util.find_spec("tidepool") is not None)
+    if not all(probe.collect()):
+        import os
+        import shutil
+        import tempfile
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        base = os.path.join(tempfile.mkdtemp(prefix="tidepool-pkg-"), "tidepool")
+        archive = shutil.make_archive(base, "zip", os.path.dirname(package_dir), "tidepool")
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)

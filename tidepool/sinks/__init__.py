@@ -1,0 +1,9 @@
+"""Sinks: line folders, idempotent keyed upserts and bulk search-index writes."""
+
+from tidepool.sinks.bulk_index import (BulkIndexWriter, FileTransport, HttpTransport, bulk_bodies,
+                                       check_bulk_response)
+from tidepool.sinks.lines import write_lines
+from tidepool.sinks.upsert import UpsertSink
+
+__all__ = ["BulkIndexWriter", "FileTransport", "HttpTransport", "UpsertSink", "bulk_bodies",
+           "check_bulk_response", "write_lines"]
