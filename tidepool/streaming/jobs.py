@@ -209,10 +209,14 @@ def session_documents_plan(messages: DataFrame, marker: DataFrame | None = None,
 
 
 def raw_lines_plan(messages: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """The raw text of every message, replays within the lateness bound dropped."""
+    """The raw text of every message with its partition and offset; replays dropped.
+
+    Kept in Parquet rather than a plain text folder: message texts may hold
+    newlines, which a one-record-per-line file cannot represent.
+    """
     return messages.where(F.col("value").isNotNull()).withWatermark("timestamp", lateness) \
         .dropDuplicatesWithinWatermark(MESSAGE_ID) \
-        .select(message_text(F.col("value")).alias("value"))
+        .select("partition", "offset", message_text(F.col("value")).alias("line"))
 
 
 def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
@@ -221,7 +225,7 @@ def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
     """Run the session-alert job with its side outputs from the same source.
 
     Outputs under ``folder``: ``documents`` (keyed by id, newer overwrites),
-    ``raw_lines`` (text lines of every message) and ``quarantine`` (malformed
+    ``raw_lines`` (every message text once) and ``quarantine`` (malformed
     messages with their offsets).  ``index_writer`` additionally receives each
     batch of documents, e.g. a :class:`~tidepool.sinks.BulkIndexWriter`.
     """
@@ -229,7 +233,7 @@ def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
     sink = UpsertSink(f"{folder}/documents", ["id"])
     plan = session_documents_plan(messages, marker.stream(spark), lateness=lateness)
     if tap:
-        tap_query = raw_lines_plan(messages, lateness).writeStream.format("text") \
+        tap_query = raw_lines_plan(messages, lateness).writeStream.format("parquet") \
             .option("path", f"{folder}/raw_lines") \
             .option("checkpointLocation", f"{folder}/checkpoint/raw_lines") \
             .trigger(availableNow=True).start()
