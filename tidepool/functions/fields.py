@@ -24,9 +24,10 @@ def split_fields(line: Column, sep: str) -> Column:
     Trailing empty fields are dropped, so ``"u,a,"`` gives two fields and
     ``"1,,7"`` three.  An empty line gives one empty field.
     """
-    quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
-    return F.split(stripped, quoted, -1)
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
+    stripped = F.rtrim(line, F.lit(sep))
+    return F.split(stripped, re.escape(sep), -1)
 
 
 def field(fields: Column, index: int) -> Column:

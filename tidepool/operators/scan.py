@@ -8,8 +8,9 @@ scanned on its own, and a small table of per-range totals, scanned per key,
 supplies the carry-in of earlier ranges.  The carry table has one row per
 non-empty range, so its size is bounded by the number of ranges, not by rows.
 
-The range totals are aggregated from the already-shuffled scan output, so the
-input is read and shuffled once; Spark reuses that exchange for the join.
+The input is shuffled once by ``(key, bucket)`` for the scan; the range
+totals are a second, map-side-combined aggregate of the input, so their
+shuffle carries one row per task and range.
 """
 
 from __future__ import annotations
@@ -48,10 +49,10 @@ def bucketed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     agg = F.sum if how == "sum" else F.max
     parts = [*keys, "_scan_bucket"]
 
-    d = df.withColumn("_scan_bucket", bucket.cast("long")).repartition(*parts)
+    src = df.withColumn("_scan_bucket", bucket.cast("long")).withColumn("_scan_value", value)
+    d = src.repartition(*parts)
     if distinct_on:
         d = d.dropDuplicates([*parts, *distinct_on])
-    d = d.withColumn("_scan_value", value)
 
     w = Window.partitionBy(*parts).orderBy(*order)
     spec = {
@@ -62,7 +63,11 @@ def bucketed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     }[frame]
     local = d.withColumn("_scan_local", agg("_scan_value").over(spec))
 
-    totals = local.groupBy(*parts).agg(agg("_scan_value").alias("_scan_total"))
+    # Range totals come straight from the input with map-side partial
+    # aggregation, so only one small row per task and range is shuffled for
+    # them.  Copies only matter to a sum; a max is the same with or without them.
+    counted = d if (distinct_on and how == "sum") else src
+    totals = counted.groupBy(*parts).agg(agg("_scan_value").alias("_scan_total"))
     earlier = Window.partitionBy(*keys).orderBy("_scan_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = totals.select(*parts, agg("_scan_total").over(earlier).alias("_scan_carry"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import floor_ms
+from tidepool.session import checkpoint_root
 
 _U = Window.unboundedPreceding
 
@@ -48,13 +49,19 @@ def sessionize(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Colum
 
     # Local sessions inside each (key, bucket).
     w = Window.partitionBy(*parts).orderBy("_s_t")
-    prev = F.lag("_s_t").over(w)
-    starts = F.when(prev.isNull() | (F.col("_s_t") - prev > gap_ms), 1).otherwise(0)
+    d = d.withColumn("_s_prev", F.lag("_s_t").over(w))
+    starts = F.when(F.col("_s_prev").isNull() | (F.col("_s_t") - F.col("_s_prev") > gap_ms), 1) \
+        .otherwise(0)
     d = d.withColumn("_s_new", starts)
     d = d.withColumn("_s_sid", F.sum("_s_new").over(w.rowsBetween(_U, Window.currentRow)))
     partials = d.groupBy(*parts, "_s_sid").agg(
         F.min("_s_t").alias("_s_first"), F.max("_s_t").alias("_s_last"),
         F.sum("_s_v").alias("_s_total"), F.count(F.lit(1)).alias("_s_n"))
+    # Both the stitching summary and the final merge read the partial sessions.
+    # Checkpointing them to the shared checkpoint folder computes the input
+    # scan, parse and shuffle once, and cuts the lineage at this point.
+    checkpoint_root(df.sparkSession)
+    partials = partials.checkpoint()
 
     # Stitch: the first local session of a bucket continues the last session of
     # the previous non-empty bucket when the step between them is <= gap.

@@ -38,18 +38,24 @@ def parse_readings(df: DataFrame, text: Column) -> DataFrame:
     digits within 64 bits; ``location`` is kept verbatim.  ``reason`` is null
     for a good reading, otherwise the first of ``null_value``,
     ``missing_field``, ``bad_user``, ``bad_intensity`` that applies.
+
+    The text, its fields and the two numbers are separate projections, so each
+    is computed once per row rather than once per reference.
     """
-    fields = split_fields(text, ",")
-    user = strict_long(field(fields, 0))
-    intensity = strict_long(field(fields, 2))
-    reason = (F.when(text.isNull(), F.lit("null_value"))
-              .when(F.size(fields) < 3, F.lit("missing_field"))
-              .when(user.isNull(), F.lit("bad_user"))
-              .when(intensity.isNull(), F.lit("bad_intensity")))
-    return df.withColumn("reason", reason) \
-        .withColumn("user_id", F.when(F.col("reason").isNull(), user)) \
-        .withColumn("location", F.when(F.col("reason").isNull(), field(fields, 1))) \
-        .withColumn("intensity", F.when(F.col("reason").isNull(), intensity))
+    parsed = df.withColumn("_r_text", text) \
+        .withColumn("_r_fields", split_fields(F.col("_r_text"), ",")) \
+        .withColumn("_r_user", strict_long(field(F.col("_r_fields"), 0))) \
+        .withColumn("_r_intensity", strict_long(field(F.col("_r_fields"), 2)))
+    reason = (F.when(F.col("_r_text").isNull(), F.lit("null_value"))
+              .when(F.size("_r_fields") < 3, F.lit("missing_field"))
+              .when(F.col("_r_user").isNull(), F.lit("bad_user"))
+              .when(F.col("_r_intensity").isNull(), F.lit("bad_intensity")))
+    ok = F.col("reason").isNull()
+    return parsed.withColumn("reason", reason) \
+        .withColumn("user_id", F.when(ok, F.col("_r_user"))) \
+        .withColumn("location", F.when(ok, field(F.col("_r_fields"), 1))) \
+        .withColumn("intensity", F.when(ok, F.col("_r_intensity"))) \
+        .drop("_r_text", "_r_fields", "_r_user", "_r_intensity")
 
 
 def readings(messages: DataFrame, on_error: str = "drop") -> DataFrame:
