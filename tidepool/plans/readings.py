@@ -468,3 +468,20 @@ SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
   CAST(sum(copies) AS BIGINT) - count(*) AS replayed, min(t0) AS first_ts, max(t1) AS last_ts
 FROM o GROUP BY topic, "partition"
 """
+
+
+
+def index_upsert_sql(written_at: str) -> str:
+    """The merged index, with touched rows stamped ``written_at`` (a timestamp literal)."""
+    return _SESSIONS_SQL + f"""
+, ids AS (
+  SELECT DISTINCT '(' || user_id || ',' || location || ',' || (total // n) || ',' || n || ')' AS id
+  FROM sessions
+), new_docs AS (
+  SELECT id, json_object('data', id) AS body FROM ids WHERE octet_length(encode(id)) <= 512
+)
+SELECT coalesce(o.doc_id, n.id) AS doc_id, coalesce(n.body, o.body) AS body,
+  CASE WHEN n.id IS NULL THEN o.version ELSE coalesce(o.version, 0) + 1 END AS version,
+  CASE WHEN n.id IS NULL THEN o.indexed_at ELSE TIMESTAMPTZ '{written_at}' END AS indexed_at
+FROM search_docs o FULL OUTER JOIN new_docs n ON o.doc_id = n.id
+"""
