@@ -8,6 +8,7 @@ run once per chunk from its checkpoint, i.e. stopped and resumed each time.
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -158,3 +159,33 @@ def test_single_batch_stream_equals_table(spark, odd, name):
              "index_stream_live": readings.index_stream}[name](spark, odd)
     got = getattr(jobs, name)(spark, odd)
     assert rows_of(got, batch.columns) == rows_of(batch, batch.columns)
+
+
+def test_running_sums_over_batches(spark, odd):
+    folder = run_folder(spark, "t-running")
+    holder = {}
+    replay(spark, seq_chunks(read_table(spark, odd, "metric_samples"), "seq", CHUNKS), folder,
+           lambda s, last: holder.update(sink=jobs.run_running_sum(spark, s, folder)))
+    cols = ["seq", "key", "value", "running_total"]
+    got = holder["sink"].latest(spark, "seq long, key string, value int, running_total long")
+    assert rows_of(got, cols) == rows_of(metrics.running_metric_sum(spark, odd), cols)
+
+
+def test_live_windows_close_without_new_input(spark, tmp_path):
+    # Made-up samples; the windows are placed by the wall clock at processing time.
+    folder = run_folder(spark, "t-live")
+    rows = spark.createDataFrame([(0, None, "pump-a", 2), (1, None, "pump-a", 3), (2, None, "pump-b", 4)],
+                                 "seq long, arrival timestamp, key string, value int")
+    rows.write.parquet(f"{folder}/input")
+    source = folder_stream(spark, f"{folder}/input", rows.schema)
+    plan = jobs.live_window_sum_plan(spark, source, window="1 second", heartbeat_rows_per_second=5)
+    query = plan.writeStream.outputMode("append").format("memory").queryName("live_windows") \
+        .option("checkpointLocation", f"{folder}/ck").trigger(processingTime="200 milliseconds").start()
+    try:
+        deadline = time.time() + 30
+        while time.time() < deadline and spark.table("live_windows").count() < 2:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    got = {r.key: r.total for r in spark.table("live_windows").collect()}
+    assert got == {"pump-a": 5, "pump-b": 4}

@@ -29,7 +29,7 @@ from tidepool.sinks.upsert import UpsertSink
 from tidepool.sources.logs import LINE_ID, parse_log_line, visible
 from tidepool.sources.messages import MESSAGE_ID, malformed_readings, message_text, readings
 from tidepool.streaming.sources import EndOfInput, table_stream
-from tidepool.streaming.state import stream_pair_averages
+from tidepool.streaming.state import stream_pair_averages, stream_running_totals
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -95,6 +95,31 @@ def count_window_average_stream(spark: SparkSession, tables_dir: str,
     return sink.latest(spark, "key long, bucket long, n long, avg long")
 
 
+# ---------------------------------------------------------------- running totals
+
+_RUNNING_SCHEMA = "seq long, key string, value int, running_total long"
+
+
+def running_sum_plan(samples: DataFrame) -> DataFrame:
+    """Per-sample running total per key; samples with a null value give no row."""
+    rows = samples.where(F.col("value").isNotNull()).select("seq", "key", "value")
+    return stream_running_totals(rows, "key", ["seq"], "value", "running_total", _RUNNING_SCHEMA)
+
+
+def run_running_sum(spark: SparkSession, samples: DataFrame, folder: str) -> UpsertSink:
+    sink = UpsertSink(f"{folder}/running", ["seq"])
+    run_available(running_sum_plan(samples), folder, sink, "append")
+    return sink
+
+
+def running_metric_sum_stream(spark: SparkSession, tables_dir: str,
+                              folder: str | None = None) -> DataFrame:
+    """Running totals per metric key, one per sample, kept in state across batches."""
+    folder = folder or run_folder(spark, "running-sum")
+    sink = run_running_sum(spark, table_stream(spark, tables_dir, "metric_samples"), folder)
+    return sink.latest(spark, _RUNNING_SCHEMA)
+
+
 # ---------------------------------------------------------------- keyed windows
 
 _SAMPLE_SCHEMA = StructType([StructField("arrival", TimestampType()),
@@ -135,6 +160,23 @@ def keyed_window_sum_stream(spark: SparkSession, tables_dir: str,
     return sink.latest(spark, "key string, window_start timestamp, window_end timestamp, total long")
 
 
+def live_window_sum_plan(spark: SparkSession, samples: DataFrame, window: str = "5 seconds",
+                         heartbeat_rows_per_second: int = 1) -> DataFrame:
+    """Keyed sums in wall-clock windows, closing on time even when input stops.
+
+    Rows are stamped with the processing time of their micro-batch.  A
+    ``rate`` stream of heartbeat rows (null key and value) keeps the watermark
+    moving while no data arrives, so the last window is emitted once the wall
+    clock passes its end; heartbeat-only windows are dropped by the count check.
+    """
+    stamped = samples.select("key", "value").withColumn("arrival", F.current_timestamp())
+    beats = spark.readStream.format("rate") \
+        .option("rowsPerSecond", str(heartbeat_rows_per_second)).load() \
+        .select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("value"),
+                F.col("timestamp").alias("arrival"))
+    return keyed_window_sum_plan(stamped.unionByName(beats), window=window)
+
+
 # ---------------------------------------------------------------- log windows
 
 _LOG_SCHEMA = StructType([StructField("file_path", StringType()),
@@ -284,6 +326,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
+    "live_window_sum_plan", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",

@@ -58,3 +58,31 @@ def stream_pair_averages(values: DataFrame, key: str = "key") -> DataFrame:
         values["seq"], values[key].alias("key"), values["value"])
     return rows.groupBy("key").applyInPandasWithState(
         _pair_values, PAIR_OUTPUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+RUNNING_STATE = "total long"
+
+
+def _running_totals(order: list[str], value: str, output: str):
+    def run(key: tuple, batches: Iterator[pd.DataFrame],
+            state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        carried = state.get[0] if state.exists else 0
+        totals = rows[value].astype("int64").cumsum() + carried
+        state.update((int(totals.iloc[-1]),))
+        yield rows.assign(**{output: totals.to_numpy(dtype="int64")})
+    return run
+
+
+def stream_running_totals(rows: DataFrame, key: str, order: list[str], value: str,
+                          output: str, output_schema: str) -> DataFrame:
+    """One output per input row: the running total of ``value`` for its ``key``.
+
+    Rows of a key must arrive in ``order`` across micro-batches (within a batch
+    they are sorted).  The running total is keyed state, so a restarted query
+    continues from it.  ``output_schema`` lists the input columns plus ``output``.
+    """
+    ensure_on_executors(rows.sparkSession)
+    return rows.groupBy(key).applyInPandasWithState(
+        _running_totals(order, value, output), output_schema, RUNNING_STATE, "append",
+        GroupStateTimeout.NoTimeout)
