@@ -177,6 +177,53 @@ def live_window_sum_plan(spark: SparkSession, samples: DataFrame, window: str =
     return keyed_window_sum_plan(stamped.unionByName(beats), window=window)
 
 
+# ---------------------------------------------------------------- event-time sums
+
+_TIMED_SCHEMA = StructType([StructField("event_time", TimestampType()),
+                            StructField("value", IntegerType())])
+
+
+def event_time_sum_plan(lines: DataFrame, marker: DataFrame | None = None,
+                        window: str = "5 seconds", delay: str = "1 second") -> DataFrame:
+    """Global sums per event-time window of ``millis,value`` lines under a watermark.
+
+    Spark drops a line whose window the watermark has passed and reports the
+    number in the query progress (``numRowsDroppedByWatermark``).  The
+    watermark moves at micro-batch boundaries, so lateness is decided per
+    batch: lines of one batch never make each other late.
+    """
+    from tidepool.plans.timed import parse_timed_lines
+    rows = parse_timed_lines(lines.select(F.col("value").alias("line"))) \
+        .where(F.col("reason").isNull() & F.col("event_time").isNotNull()) \
+        .select("event_time", "value")
+    if marker is not None:
+        rows = rows.unionByName(marker)
+    agg = rows.withWatermark("event_time", delay) \
+        .groupBy(F.window("event_time", window).alias("w")) \
+        .agg(F.sum(F.col("value").cast("long")).alias("total"), F.count("value").alias("_values"))
+    return agg.where(F.col("_values") > 0).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
+
+
+def run_event_time_sum(spark: SparkSession, lines: DataFrame, folder: str,
+                       end_of_input: bool = True) -> tuple[UpsertSink, int]:
+    """Run the event-time sums; returns the sink and the number of late rows dropped."""
+    marker = EndOfInput(f"{folder}/end", _TIMED_SCHEMA, "event_time")
+    sink = UpsertSink(f"{folder}/windows", ["window_start"])
+    plan = event_time_sum_plan(lines, marker.stream(spark))
+    dropped = 0
+    for final in ([False, True] if end_of_input else [False]):
+        if final:
+            marker.mark(spark)
+        query = plan.writeStream.outputMode("append").foreachBatch(sink) \
+            .option("checkpointLocation", f"{folder}/checkpoint/output") \
+            .trigger(availableNow=True).start()
+        query.awaitTermination()
+        dropped += sum(op.get("numRowsDroppedByWatermark", 0)
+                       for p in query.recentProgress for op in p.get("stateOperators", []))
+    return sink, dropped
+
+
 # ---------------------------------------------------------------- log windows
 
 _LOG_SCHEMA = StructType([StructField("file_path", StringType()),
@@ -326,7 +373,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
-    "live_window_sum_plan", "run_running_sum", "running_metric_sum_stream",
+    "event_time_sum_plan", "live_window_sum_plan", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",
