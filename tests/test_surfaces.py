@@ -98,3 +98,29 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = _plan(readings.index_stream(spark, sf0001))
     assert "PushedFilters: [IsNotNull(value)]" in plan
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_merge_landed_keeps_each_message_once(spark, odd):
+    from tidepool.sources.messages import MESSAGE_ID, distinct_messages, merge_landed
+    msgs = readings.messages(spark, odd)
+    landed = distinct_messages(msgs.where(F.col("offset") % 2 == 0))
+    merged = merge_landed(landed, msgs)
+    assert merged.count() == msgs.select(*MESSAGE_ID).distinct().count()
+    assert merged.groupBy(*MESSAGE_ID).count().where("count > 1").count() == 0
+
+
+def test_log_directory_job_writes_labels_and_quarantine(spark, tmp_path):
+    from tidepool.streaming.jobs import run_log_directory
+    # Made-up log files for the test.
+    root = tmp_path / "logs"
+    root.mkdir()
+    (root / "a.log").write_text("1000 INFO up\n1001 INFO ok\nnot-a-number INFO\n")
+    (root / ".b.log").write_text("1000 INFO hidden\n")
+    folder = run_folder(spark, "t-logjob")
+    sink = run_log_directory(spark, str(root), folder, end_of_input=True)
+    windows = sink.latest(spark).collect()
+    assert [(r.key, r.n) for r in windows] == [("INFO", 2)]
+    labels = [r.value for r in spark.read.text(f"{folder}/labels").collect()]
+    assert len(labels) == 1 and labels[0].endswith("}count: 2")
+    bad = spark.read.parquet(f"{folder}/quarantine").collect()
+    assert [(r.value, r.reason) for r in bad] == [("not-a-number INFO", "bad_time")]

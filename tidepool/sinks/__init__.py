@@ -2,8 +2,8 @@
 
 from tidepool.sinks.bulk_index import (BulkIndexWriter, FileTransport, HttpTransport, bulk_bodies,
                                        check_bulk_response)
-from tidepool.sinks.lines import write_lines
+from tidepool.sinks.lines import LineSink, write_lines
 from tidepool.sinks.upsert import UpsertSink
 
-__all__ = ["BulkIndexWriter", "FileTransport", "HttpTransport", "UpsertSink", "bulk_bodies",
+__all__ = ["BulkIndexWriter", "FileTransport", "HttpTransport", "LineSink", "UpsertSink", "bulk_bodies",
            "check_bulk_response", "write_lines"]

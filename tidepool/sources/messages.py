@@ -30,6 +30,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
+def merge_landed(landed: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The landed topic after adding ``incoming`` messages, each message once.
+
+    Messages already landed (same topic, partition and offset) and replayed
+    copies within ``incoming`` are skipped; write the result as the table's
+    next version.  One anti join on the message id: adaptive execution
+    broadcasts the side that turns out small.
+    """
+    fresh = distinct_messages(incoming).join(landed.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    return landed.unionByName(fresh)
+
+
 def parse_readings(df: DataFrame, text: Column) -> DataFrame:
     """Add ``user_id``, ``location``, ``intensity`` and ``reason`` parsed from ``text``.
 

@@ -233,14 +233,26 @@ _LOG_SCHEMA = StructType([StructField("file_path", StringType()),
 
 def log_window_count_plan(lines: DataFrame, marker: DataFrame | None = None,
                           window: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
-    """Lines per level key and window of file arrival, each line of each file once."""
+    """Lines per level key and window of file arrival, each line of each file once.
+
+    Landed lines carry ``line_no`` and repeated listings are dropped by
+    ``(file_path, file_modified, line_no)``; a directory watch never reads a
+    file twice and has no line numbers, so it needs no de-duplication.
+    """
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("line_no", F.lit(None).cast("int"))
+        dedup = False
+    else:
+        dedup = True
     parsed = parse_log_line(lines.where(visible(F.col("file_path"))), F.col("value")) \
         .where(F.col("reason").isNull()).select(*LINE_ID, "key")
     if marker is not None:
         parsed = parsed.unionByName(marker)
-    rows = parsed.withWatermark("file_modified", delay).dropDuplicatesWithinWatermark(LINE_ID)
+    rows = parsed.withWatermark("file_modified", delay)
+    if dedup:
+        rows = rows.dropDuplicatesWithinWatermark(LINE_ID)
     agg = rows.groupBy("key", F.window("file_modified", window).alias("w")) \
-        .agg(F.count("line_no").alias("n"))
+        .agg(F.count("key").alias("n"))
     return agg.where(F.col("n") > 0).select(
         "key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n",
         window_label(F.unix_millis(F.col("w.start")), F.unix_millis(F.col("w.end")),
@@ -268,6 +280,35 @@ def log_window_count_stream(spark: SparkSession, tables_dir: str,
                               "n long, label string")
 
 
+def run_log_directory(spark: SparkSession, path: str, folder: str, window: str = "5 seconds",
+                      delay: str = "0 seconds", end_of_input: bool = False) -> UpsertSink:
+    """Watch a log directory: window counts, their labels as text lines, and quarantine.
+
+    Outputs under ``folder``: ``windows`` (keyed by key and window start),
+    ``labels`` (one text line per closed window) and ``quarantine`` (lines
+    that do not parse, with the reason).  Files read are remembered in the
+    checkpoint, so a restart reads only new files.
+    """
+    from tidepool.sinks.lines import LineSink
+    from tidepool.sources.logs import watch_directory
+    marker = EndOfInput(f"{folder}/end", _LOG_SCHEMA, "file_modified")
+    lines = watch_directory(spark, path)
+    sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
+    labels = LineSink(f"{folder}/labels", "label")
+    bad = parse_log_line(lines.where(visible(F.col("file_path"))), F.col("value")) \
+        .where(F.col("reason").isNotNull()).select("file_path", "file_modified", "value", "reason")
+    quarantine = bad.writeStream.format("parquet").option("path", f"{folder}/quarantine") \
+        .option("checkpointLocation", f"{folder}/checkpoint/quarantine") \
+        .trigger(availableNow=True).start()
+    quarantine.awaitTermination()
+    plan = log_window_count_plan(lines, marker.stream(spark), window=window, delay=delay)
+    run_available(plan, folder, _fan_out(sink, labels), "append", "windows")
+    if end_of_input:
+        marker.mark(spark)
+        run_available(plan, folder, _fan_out(sink, labels), "append", "windows")
+    return sink
+
+
 # ---------------------------------------------------------------- session alerts
 
 _READING_SCHEMA = StructType([
@@ -373,7 +414,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
-    "event_time_sum_plan", "live_window_sum_plan", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
+    "event_time_sum_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",
