@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import hour_start
+from tidepool.operators.rows import keep_rows
 from tidepool.operators.windows import tumbling_count
 from tidepool.sources.logs import LINE_ID, parse_log_line, scanned_lines, visible
 from tidepool.sources.tables import read_table
@@ -36,13 +37,13 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines: file_path, file_modified, line_no, ts_ms, key."""
-    ok = _parsed(spark, tables_dir).where(F.col("reason").isNull())
+    ok = keep_rows(_parsed(spark, tables_dir), F.col("reason").isNull())
     return ok.select(*LINE_ID, "ts_ms", "key").dropDuplicates(LINE_ID)
 
 
 def log_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that do not parse, with ``missing_field`` or ``bad_time``."""
-    bad = _parsed(spark, tables_dir).where(F.col("reason").isNotNull())
+    bad = keep_rows(_parsed(spark, tables_dir), F.col("reason").isNotNull())
     return bad.select(*LINE_ID, F.col("value").alias("line"), "reason").dropDuplicates(LINE_ID)
 
 

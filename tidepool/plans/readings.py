@@ -20,6 +20,7 @@ from tidepool.functions.render import tuple_text
 from tidepool.functions.time import HOUR_MS, floor_ms, hour_start, interval_ms
 from tidepool.operators.components import connected_components
 from tidepool.operators.index import documents, id_rejects, upsert_index
+from tidepool.operators.rows import keep_rows
 from tidepool.operators.scan import bucketed_scan
 from tidepool.operators.sessions import overlap_groups, sessionize
 from tidepool.sources.messages import (MESSAGE_ID, distinct_messages, malformed_readings,
@@ -39,10 +40,15 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- decoding
 
 def reading_decode(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
-    """Every valid reading once per message: partition, offset, arrival, user, location, intensity."""
-    rows = readings(messages(spark, tables_dir), on_error=on_error)
-    return rows.dropDuplicates(MESSAGE_ID).select(
-        "partition", "offset", "arrival", "user_id", "location", "intensity")
+    """Every valid reading once per message: partition, offset, arrival, user, location, intensity.
+
+    Replays are dropped first and the survivors parsed after the shuffle: the
+    shuffle carries about the same bytes either way, and each message is then
+    parsed once, spread over all reduce tasks.
+    """
+    msgs = messages(spark, tables_dir).select(*MESSAGE_ID, "timestamp", "value")
+    rows = readings(distinct_messages(msgs), on_error=on_error)
+    return rows.select("partition", "offset", "arrival", "user_id", "location", "intensity")
 
 
 def reading_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def raw_reading_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_filter(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD) -> DataFrame:
     """Decoded readings with intensity strictly above ``threshold``; filtered before the de-dup."""
-    rows = readings(messages(spark, tables_dir)).where(F.col("intensity") > threshold)
+    rows = keep_rows(readings(messages(spark, tables_dir)), F.col("intensity") > threshold)
     return rows.dropDuplicates(MESSAGE_ID).select(
         "partition", "offset", "arrival", "user_id", "location", "intensity")
 
@@ -96,7 +102,7 @@ def alert_sessions(rows: DataFrame, time_col: str = "arrival", threshold: int =
     (last reading plus the gap), ``avg_intensity`` (truncated mean) and ``n``.
     """
     gap_us = interval_ms(gap) * 1000
-    intense = rows.where(F.col("intensity") > threshold)
+    intense = keep_rows(rows, F.col("intensity") > threshold)
     sess = sessionize(intense, list(keys), F.unix_micros(F.col(time_col)), F.col("intensity"),
                       gap_us, bucket_ms=interval_ms(bucket) * 1000, distinct_on=distinct_on)
     return sess.where(F.col("n") >= min_readings).select(

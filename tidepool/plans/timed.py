@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.fields import field, split_fields, strict_int, strict_long
 from tidepool.functions.time import interval_ms
 from tidepool.operators.lateness import trace_watermark
+from tidepool.operators.rows import keep_rows
 from tidepool.sources.tables import read_table
 
 WINDOW = "5 seconds"
@@ -58,13 +59,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timed_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines: seq, arrival, ts_ms, event_time, value."""
-    return _lines(spark, tables_dir).where(F.col("reason").isNull()) \
+    return keep_rows(_lines(spark, tables_dir), F.col("reason").isNull()) \
         .select("seq", "arrival", "ts_ms", "event_time", "value")
 
 
 def timed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that do not parse: seq, line, reason."""
-    return _lines(spark, tables_dir).where(F.col("reason").isNotNull()) \
+    return keep_rows(_lines(spark, tables_dir), F.col("reason").isNotNull()) \
         .select("seq", "line", "reason")
 
 

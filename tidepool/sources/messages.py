@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.fields import field, split_fields, strict_long
+from tidepool.operators.rows import keep_rows
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -86,7 +87,7 @@ def readings(messages: DataFrame, on_error: str = "drop") -> DataFrame:
             F.concat(F.lit("malformed reading at offset "), F.col("offset").cast("string"),
                      F.lit(": "), F.col("reason")))).otherwise(F.lit(True)))
     else:
-        parsed = parsed.where(F.col("reason").isNull())
+        parsed = keep_rows(parsed, F.col("reason").isNull())
     return parsed.select(*MESSAGE_ID, F.col("timestamp").alias("arrival"),
                          "user_id", "location", "intensity")
 
@@ -94,7 +95,7 @@ def readings(messages: DataFrame, on_error: str = "drop") -> DataFrame:
 def malformed_readings(messages: DataFrame) -> DataFrame:
     """Messages that do not parse as readings: ``topic, partition, offset, raw, reason``."""
     parsed = parse_readings(messages.select(*MESSAGE_ID, "value"), message_text(F.col("value")))
-    return parsed.where(F.col("reason").isNotNull()) \
+    return keep_rows(parsed, F.col("reason").isNotNull()) \
         .select(*MESSAGE_ID, message_text(F.col("value")).alias("raw"), "reason")
 
 
