@@ -8,13 +8,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tidepool",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     UTC session time, adaptive execution with partition coalescing and skew
     splitting, and Arrow for the few pandas-backed operators.  On a cluster
-    leave ``master`` unset and let the launcher decide.
+    leave ``master`` unset and let the launcher decide; size
+    ``shuffle_partitions`` to the input (about 200 MB of shuffle data per
+    partition), adaptive execution then coalesces small ones.
+    ``rocksdb_state`` keeps streaming state (sessions, de-duplication keys,
+    pending count-window values) in RocksDB instead of executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "tidepool",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = \
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -53,7 +53,7 @@ def parse_readings(df: DataFrame, text: Column) -> DataFrame:
     ``missing_field``, ``bad_user``, ``bad_intensity`` that applies.
 
     The text, its fields and the two numbers are separate projections, so each
-    is computed once per row rather than once per reference.
+    is computed once per row rather than once per use.
     """
     parsed = df.withColumn("_r_text", text) \
         .withColumn("_r_fields", split_fields(F.col("_r_text"), ",")) \
