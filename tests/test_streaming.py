@@ -220,3 +220,34 @@ def ms_of(ts):
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=timezone.utc)
     return (ts - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(milliseconds=1)
+
+
+def test_live_sessions_close_on_the_wall_clock(spark):
+    # Made-up messages in the topic's record shape; all arrive in one micro-batch,
+    # so each user's readings fall into one processing-time session.
+    folder = run_folder(spark, "t-live-sessions")
+    rows = [(None, bytearray(b"1,a,9"), "t", 0, 0, None, 0), (None, bytearray(b"1,a,7"), "t", 0, 1, None, 0),
+            (None, bytearray(b"2,a,9"), "t", 0, 2, None, 0), (None, bytearray(b"2,a,1"), "t", 0, 3, None, 0)]
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, timestampType int")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/input")
+    source = folder_stream(spark, f"{folder}/input", spark.createDataFrame([], schema).schema)
+    plan = jobs.live_session_documents_plan(spark, source, gap="1 second", heartbeat_rows_per_second=5)
+    query = plan.writeStream.outputMode("append").format("memory").queryName("live_sessions") \
+        .option("checkpointLocation", f"{folder}/ck").trigger(processingTime="200 milliseconds").start()
+    try:
+        deadline = time.time() + 30
+        while time.time() < deadline and spark.table("live_sessions").count() < 1:
+            time.sleep(0.5)
+        time.sleep(1.5)
+    finally:
+        query.stop()
+    assert [r.id for r in spark.table("live_sessions").collect()] == ["(1,a,8,2)"]
+
+
+def test_line_sink_passes_lines_through(spark, tmp_path):
+    from tidepool.sinks.lines import write_lines
+    lines = spark.createDataFrame([("uno",), ("dos",), ("tres",)], "value string")
+    out = str(tmp_path / "lines")
+    write_lines(lines, "value", out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["dos", "tres", "uno"]

@@ -338,6 +338,31 @@ def session_documents_plan(messages: DataFrame, marker: DataFrame | None = None,
         .where(valid_document_id(F.col("id")))
 
 
+def live_session_documents_plan(spark: SparkSession, messages: DataFrame, gap: str = SESSION_GAP,
+                                threshold: int = THRESHOLD, min_readings: int = 2,
+                                heartbeat_rows_per_second: int = 1) -> DataFrame:
+    """Session documents in processing time: readings are placed by the wall clock.
+
+    Each reading is stamped with the processing time of its micro-batch, and a
+    ``rate`` heartbeat (rows with null keys, which form no document) keeps the
+    watermark moving, so a session closes once the wall clock is a gap past
+    its last reading even when no more messages arrive.
+    """
+    rows = readings(messages).where(F.col("intensity") > threshold) \
+        .select("user_id", "location", "intensity").withColumn("arrival", F.current_timestamp())
+    beats = spark.readStream.format("rate") \
+        .option("rowsPerSecond", str(heartbeat_rows_per_second)).load() \
+        .select(F.lit(None).cast("long").alias("user_id"), F.lit(None).cast("string").alias("location"),
+                F.lit(None).cast("long").alias("intensity"), F.col("timestamp").alias("arrival"))
+    sess = rows.unionByName(beats).withWatermark("arrival", "0 seconds") \
+        .groupBy("user_id", "location", F.session_window("arrival", gap)) \
+        .agg(F.count("intensity").alias("n"), F.sum("intensity").alias("total"))
+    sess = sess.where(F.col("n") >= min_readings)
+    text = summary_text(F.col("user_id"), F.col("location"), F.expr("total div n"), F.col("n"))
+    return sess.select(text.alias("id"), document_body(text).alias("body")) \
+        .where(valid_document_id(F.col("id")))
+
+
 def raw_lines_plan(messages: DataFrame, lateness: str = "1 day") -> DataFrame:
     """The raw text of every message with its partition and offset; replays dropped.
 
@@ -414,7 +439,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
-    "event_time_sum_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
+    "event_time_sum_plan", "live_session_documents_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",
