@@ -75,6 +75,23 @@ def log_top_keys_hourly(spark: SparkSession, tables_dir: str, top: int = 3) -> D
         .where(F.col("rank") <= top)
 
 
+def log_line_lag_report(spark: SparkSession, tables_dir: str, late_after_ms: int = 60_000) -> DataFrame:
+    """Per log folder (host): how far each line's millis field trails its file's arrival.
+
+    lag_ms = arrival in ms minus the line's millis.  Reports lines, the
+    smallest, average and largest lag, and lines later than ``late_after_ms``
+    -- the figures that size the watermark delay of the log windows.
+    """
+    parsed = log_line_parse(spark, tables_dir)
+    host = F.element_at(F.split(F.col("file_path"), "/"), -2)
+    lag = F.unix_millis(F.col("file_modified")) - F.col("ts_ms")
+    rows = parsed.select(host.alias("host"), lag.alias("lag_ms"))
+    return rows.groupBy("host").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("lag_ms").alias("min_lag_ms"),
+        F.avg("lag_ms").alias("avg_lag_ms"), F.max("lag_ms").alias("max_lag_ms"),
+        F.count(F.when(F.col("lag_ms") > late_after_ms, 1)).alias("late_lines"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PARSED_SQL = r"""
@@ -136,3 +153,14 @@ LOG_TOP_KEYS_HOURLY_SQL = _PARSED_SQL + """
 )
 SELECT * FROM r WHERE rank <= 3
 """
+
+LOG_LINE_LAG_REPORT_SQL = _PARSED_SQL + """
+, l AS (
+  SELECT string_split(file_path, '/')[-2] AS host,
+         epoch_us(file_modified) // 1000 - ts_ms AS lag_ms
+  FROM parsed
+)
+SELECT host, count(*) AS lines, min(lag_ms) AS min_lag_ms, avg(lag_ms) AS avg_lag_ms,
+       max(lag_ms) AS max_lag_ms, count(*) FILTER (WHERE lag_ms > 60000) AS late_lines
+FROM l GROUP BY host
+"""

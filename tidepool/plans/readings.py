@@ -186,6 +186,39 @@ def co_location_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("user_id"), F.col("component").alias("group_id"), "group_size")
 
 
+# Upper bounds (ms) of the gap classes in the session gap profile; the last class is open.
+GAP_CLASSES_MS = [1_000, 5_000, 60_000, 3_600_000]
+
+
+def session_gap_profile(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD,
+                        time_range: str = "10 minutes") -> DataFrame:
+    """Gaps between consecutive intense readings of a user at a location, per location.
+
+    For every reading above ``threshold`` after the first of its (user,
+    location), the gap to the previous one; counted per location in the
+    classes up to 1 s, 5 s, 1 min, 1 h and above, with the share within the
+    session gap (5 s).  The previous reading comes from a bucketed scan, so a
+    hot user is spread over many tasks.
+    """
+    rows = keep_rows(readings(messages(spark, tables_dir)), F.col("intensity") > threshold) \
+        .select(*MESSAGE_ID, "user_id", "location", F.unix_millis("arrival").alias("ms"))
+    range_ms = interval_ms(time_range)
+    prev = bucketed_scan(rows, ["user_id", "location"], ["ms", "topic", "partition", "offset"],
+                         F.floor(F.col("ms") / range_ms), F.col("ms"), "prev_ms", how="max",
+                         frame="before", distinct_on=MESSAGE_ID)
+    gaps = prev.where(F.col("prev_ms").isNotNull()) \
+        .select("location", (F.col("ms") - F.col("prev_ms")).alias("gap"))
+    bounds = GAP_CLASSES_MS
+    return gaps.groupBy("location").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.count(F.when(F.col("gap") <= bounds[0], 1)).alias("up_to_1s"),
+        F.count(F.when((F.col("gap") > bounds[0]) & (F.col("gap") <= bounds[1]), 1)).alias("up_to_5s"),
+        F.count(F.when((F.col("gap") > bounds[1]) & (F.col("gap") <= bounds[2]), 1)).alias("up_to_1min"),
+        F.count(F.when((F.col("gap") > bounds[2]) & (F.col("gap") <= bounds[3]), 1)).alias("up_to_1h"),
+        F.count(F.when(F.col("gap") > bounds[3], 1)).alias("over_1h"),
+    ).withColumn("within_gap_share", (F.col("up_to_1s") + F.col("up_to_5s")) / F.col("gaps"))
+
+
 # ---------------------------------------------------------------- index
 
 def index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,3 +524,20 @@ SELECT coalesce(o.doc_id, n.id) AS doc_id, coalesce(n.body, o.body) AS body,
   CASE WHEN n.id IS NULL THEN o.indexed_at ELSE TIMESTAMPTZ '{written_at}' END AS indexed_at
 FROM search_docs o FULL OUTER JOIN new_docs n ON o.doc_id = n.id
 """
+
+SESSION_GAP_PROFILE_SQL = _DECODED_SQL + """
+, s AS (
+  SELECT location, epoch_us(arrival) // 1000 AS ms,
+         lag(epoch_us(arrival) // 1000) OVER (PARTITION BY user_id, location
+                                              ORDER BY epoch_us(arrival) // 1000, "partition", "offset") AS prev_ms
+  FROM decoded WHERE intensity > 5
+), g AS (SELECT location, ms - prev_ms AS gap FROM s WHERE prev_ms IS NOT NULL)
+SELECT location, count(*) AS gaps,
+  count(*) FILTER (WHERE gap <= 1000) AS up_to_1s,
+  count(*) FILTER (WHERE gap > 1000 AND gap <= 5000) AS up_to_5s,
+  count(*) FILTER (WHERE gap > 5000 AND gap <= 60000) AS up_to_1min,
+  count(*) FILTER (WHERE gap > 60000 AND gap <= 3600000) AS up_to_1h,
+  count(*) FILTER (WHERE gap > 3600000) AS over_1h,
+  (count(*) FILTER (WHERE gap <= 5000)) / count(*) AS within_gap_share
+FROM g GROUP BY location
+"""
