@@ -387,19 +387,21 @@ def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
     marker = EndOfInput(f"{folder}/end", _READING_SCHEMA, "arrival")
     sink = UpsertSink(f"{folder}/documents", ["id"])
     plan = session_documents_plan(messages, marker.stream(spark), lateness=lateness)
+    side_queries = []
     if tap:
-        tap_query = raw_lines_plan(messages, lateness).writeStream.format("parquet") \
-            .option("path", f"{folder}/raw_lines") \
-            .option("checkpointLocation", f"{folder}/checkpoint/raw_lines") \
-            .trigger(availableNow=True).start()
-        tap_query.awaitTermination()
+        side_queries.append(raw_lines_plan(messages, lateness).writeStream.format("parquet")
+                            .option("path", f"{folder}/raw_lines")
+                            .option("checkpointLocation", f"{folder}/checkpoint/raw_lines")
+                            .trigger(availableNow=True).start())
     if quarantine:
-        bad = malformed_readings(messages).writeStream.format("parquet") \
-            .option("path", f"{folder}/quarantine") \
-            .option("checkpointLocation", f"{folder}/checkpoint/quarantine") \
-            .trigger(availableNow=True).start()
-        bad.awaitTermination()
+        side_queries.append(malformed_readings(messages).writeStream.format("parquet")
+                            .option("path", f"{folder}/quarantine")
+                            .option("checkpointLocation", f"{folder}/checkpoint/quarantine")
+                            .trigger(availableNow=True).start())
+    # The side outputs run concurrently with the session query, each with its own checkpoint.
     run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
+    for query in side_queries:
+        query.awaitTermination()
     if end_of_input:
         marker.mark(spark)
         run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
