@@ -41,8 +41,12 @@ def test_index_upsert_twice_keeps_bodies(spark, odd):
 
 def test_decode_fail_mode_raises(spark, odd):
     msgs = readings.messages(spark, odd)
-    with pytest.raises(Exception, match="malformed reading"):
+    with pytest.raises(Exception, match="malformed input"):
         decode_readings(msgs, on_error="fail").count()
+    with pytest.raises(Exception, match="malformed input"):
+        logs.log_line_parse(spark, odd, on_error="fail").count()
+    with pytest.raises(Exception, match="malformed input"):
+        timed.timed_line_parse(spark, odd, on_error="fail").count()
     clean = msgs.where(F.col("value").isNotNull()).limit(0)
     assert decode_readings(clean, on_error="fail").count() == 0
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import hour_start
-from tidepool.operators.rows import keep_rows
+from tidepool.operators.rows import fail_on_reason, keep_rows
 from tidepool.operators.windows import tumbling_count
 from tidepool.sources.logs import LINE_ID, parse_log_line, scanned_lines, visible
 from tidepool.sources.tables import read_table
@@ -35,9 +35,16 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_log_line(lines, F.col("value"))
 
 
-def log_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed lines: file_path, file_modified, line_no, ts_ms, key."""
-    ok = keep_rows(_parsed(spark, tables_dir), F.col("reason").isNull())
+def log_line_parse(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
+    """Parsed lines: file_path, file_modified, line_no, ts_ms, key.
+
+    ``on_error`` is ``drop`` (skip malformed lines) or ``fail`` (stop at the first).
+    """
+    parsed = _parsed(spark, tables_dir)
+    if on_error == "fail":
+        parsed = fail_on_reason(parsed, F.col("reason"),
+                                F.concat_ws(":", F.col("file_path"), F.col("line_no")))
+    ok = keep_rows(parsed, F.col("reason").isNull())
     return ok.select(*LINE_ID, "ts_ms", "key").dropDuplicates(LINE_ID)
 
 

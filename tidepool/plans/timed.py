@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.fields import field, split_fields, strict_int, strict_long
 from tidepool.functions.time import interval_ms
 from tidepool.operators.lateness import trace_watermark
-from tidepool.operators.rows import keep_rows
+from tidepool.operators.rows import fail_on_reason, keep_rows
 from tidepool.sources.tables import read_table
 
 WINDOW = "5 seconds"
@@ -57,9 +57,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_timed_lines(raw)
 
 
-def timed_line_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed lines: seq, arrival, ts_ms, event_time, value."""
-    return keep_rows(_lines(spark, tables_dir), F.col("reason").isNull()) \
+def timed_line_parse(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
+    """Parsed lines: seq, arrival, ts_ms, event_time, value.
+
+    ``on_error`` is ``drop`` (skip malformed lines) or ``fail`` (stop at the first).
+    """
+    lines = _lines(spark, tables_dir)
+    if on_error == "fail":
+        lines = fail_on_reason(lines, F.col("reason"), F.col("seq"))
+    return keep_rows(lines, F.col("reason").isNull()) \
         .select("seq", "arrival", "ts_ms", "event_time", "value")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.fields import field, split_fields, strict_long
-from tidepool.operators.rows import keep_rows
+from tidepool.operators.rows import fail_on_reason, keep_rows
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -83,9 +83,8 @@ def readings(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     parsed = parse_readings(messages.select(*MESSAGE_ID, "timestamp", "value"),
                             message_text(F.col("value")))
     if on_error == "fail":
-        parsed = parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(
-            F.concat(F.lit("malformed reading at offset "), F.col("offset").cast("string"),
-                     F.lit(": "), F.col("reason")))).otherwise(F.lit(True)))
+        parsed = fail_on_reason(parsed, F.col("reason"), F.concat_ws(
+            ":", F.col("topic"), F.col("partition"), F.col("offset")))
     else:
         parsed = keep_rows(parsed, F.col("reason").isNull())
     return parsed.select(*MESSAGE_ID, F.col("timestamp").alias("arrival"),
