@@ -251,3 +251,12 @@ def test_line_sink_passes_lines_through(spark, tmp_path):
     out = str(tmp_path / "lines")
     write_lines(lines, "value", out)
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["dos", "tres", "uno"]
+
+
+def test_stream_over_empty_input_gives_empty_result(spark):
+    folder = run_folder(spark, "t-empty")
+    schema = "seq long, source string, value string"
+    spark.createDataFrame([], schema).write.parquet(f"{folder}/input")
+    source = folder_stream(spark, f"{folder}/input", spark.createDataFrame([], schema).schema)
+    sink = jobs.run_word_count(spark, source, folder)
+    assert sink.latest(spark, "word string, n long").count() == 0

@@ -29,8 +29,22 @@ class UpsertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.write_batch(batch, batch_id)
 
+    def exists(self, spark: SparkSession) -> bool:
+        """True once any batch has been written."""
+        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return fs.exists(jvm_path)
+
     def latest(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """One row per key: the row of the newest batch that wrote it."""
+        """One row per key: the row of the newest batch that wrote it.
+
+        Before any batch has been written the result is empty (``schema`` is
+        then required to give it columns).
+        """
+        if not self.exists(spark):
+            if schema is None:
+                raise ValueError(f"nothing written to {self.path} yet and no schema given")
+            return spark.createDataFrame([], schema)
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema + ", batch_id long")
