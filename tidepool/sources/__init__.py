@@ -1,0 +1 @@
+"""Readers and decoders: landed tables, topic messages and log directories."""
