@@ -260,3 +260,13 @@ def test_stream_over_empty_input_gives_empty_result(spark):
     source = folder_stream(spark, f"{folder}/input", spark.createDataFrame([], schema).schema)
     sink = jobs.run_word_count(spark, source, folder)
     assert sink.latest(spark, "word string, n long").count() == 0
+
+
+def test_running_word_counts_over_batches(spark, odd):
+    folder = run_folder(spark, "t-running-words")
+    holder = {}
+    replay(spark, seq_chunks(read_table(spark, odd, "text_lines"), "seq", CHUNKS), folder,
+           lambda s, last: holder.update(sink=jobs.run_word_count_running(spark, s, folder)))
+    cols = ["seq", "position", "word", "n"]
+    got = holder["sink"].latest(spark, "seq long, position int, word string, n long")
+    assert rows_of(got, cols) == rows_of(words.word_count_running(spark, odd), cols)

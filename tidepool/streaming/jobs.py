@@ -79,6 +79,27 @@ def word_count_stream(spark: SparkSession, tables_dir: str, folder: str | None =
     return sink.latest(spark, "word string, n long")
 
 
+_RUNNING_WORDS_SCHEMA = "seq long, position int, word string, one long, n long"
+
+
+def word_count_running_plan(lines: DataFrame, text: str = "value") -> DataFrame:
+    """One row per word occurrence with the word's count so far, kept in keyed state.
+
+    Lines must arrive in seq order across micro-batches; within a batch,
+    occurrences are ordered by seq and position.
+    """
+    toks = lines.select("seq", F.posexplode(tokens(F.col(text))).alias("position", "word")) \
+        .select("seq", F.col("position").cast("int"), "word", F.lit(1).cast("long").alias("one"))
+    return stream_running_totals(toks, "word", ["seq", "position"], "one", "n",
+                                 _RUNNING_WORDS_SCHEMA).drop("one")
+
+
+def run_word_count_running(spark: SparkSession, lines: DataFrame, folder: str) -> UpsertSink:
+    sink = UpsertSink(f"{folder}/occurrences", ["seq", "position"])
+    run_available(word_count_running_plan(lines), folder, sink, "append")
+    return sink
+
+
 # ---------------------------------------------------------------- count windows
 
 def run_count_window_average(spark: SparkSession, values: DataFrame, folder: str) -> UpsertSink:
@@ -441,7 +462,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
-    "event_time_sum_plan", "live_session_documents_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
+    "run_word_count_running", "word_count_running_plan", "event_time_sum_plan", "live_session_documents_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",
