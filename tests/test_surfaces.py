@@ -128,3 +128,13 @@ def test_log_directory_job_writes_labels_and_quarantine(spark, tmp_path):
     assert len(labels) == 1 and labels[0].endswith("}count: 2")
     bad = spark.read.parquet(f"{folder}/quarantine").collect()
     assert [(r.value, r.reason) for r in bad] == [("not-a-number INFO", "bad_time")]
+
+
+def test_command_line_lists_and_runs(spark, sf0001, tmp_path, capsys):
+    from tidepool.__main__ import TABLE_QUERIES, main
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(TABLE_QUERIES) and any(l.startswith("session_alerts:") for l in listed)
+    out = str(tmp_path / "alerts")
+    assert main(["run", "session_alerts", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == readings.session_alerts(spark, sf0001).count()
