@@ -100,6 +100,14 @@ def run_word_count_running(spark: SparkSession, lines: DataFrame, folder: str) -
     return sink
 
 
+def word_count_running_stream(spark: SparkSession, tables_dir: str,
+                              folder: str | None = None) -> DataFrame:
+    """Per-occurrence running word counts from a stream over the text lines."""
+    folder = folder or run_folder(spark, "running-words")
+    sink = run_word_count_running(spark, table_stream(spark, tables_dir, "text_lines"), folder)
+    return sink.latest(spark, "seq long, position int, word string, n long")
+
+
 # ---------------------------------------------------------------- count windows
 
 def run_count_window_average(spark: SparkSession, values: DataFrame, folder: str) -> UpsertSink:
@@ -462,7 +470,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
-    "run_word_count_running", "word_count_running_plan", "event_time_sum_plan", "live_session_documents_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
+    "run_word_count_running", "word_count_running_plan", "word_count_running_stream", "event_time_sum_plan", "live_session_documents_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",
