@@ -64,6 +64,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tidepool/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 _SHIPPED: set[str] = set()
 
 

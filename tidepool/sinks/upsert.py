@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.session import path_exists
+
 
 class UpsertSink:
     """``foreachBatch`` target keeping the newest row per ``keys`` under ``path``."""
@@ -31,9 +33,7 @@ class UpsertSink:
 
     def exists(self, spark: SparkSession) -> bool:
         """True once any batch has been written."""
-        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
+        return path_exists(spark, self.path)
 
     def latest(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """One row per key: the row of the newest batch that wrote it.

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidepool.session import path_exists
 from tidepool.sources.tables import table_path
 
 
@@ -54,8 +55,9 @@ class EndOfInput:
         self.time_col = time_col
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        # An empty append creates the folder, so the stream can start before any marker.
-        spark.createDataFrame([], self.schema).write.mode("append").parquet(self.folder)
+        # An empty write creates the folder, so the stream can start before any marker.
+        if not path_exists(spark, self.folder):
+            spark.createDataFrame([], self.schema).write.parquet(self.folder)
         return folder_stream(spark, self.folder, self.schema)
 
     def mark(self, spark: SparkSession) -> None:
