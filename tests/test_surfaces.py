@@ -138,3 +138,14 @@ def test_command_line_lists_and_runs(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "alerts")
     assert main(["run", "session_alerts", sf0001, out]) == 0
     assert spark.read.parquet(out).count() == readings.session_alerts(spark, sf0001).count()
+
+
+def test_topic_options():
+    from tidepool.sources.messages import topic_options
+    opts = topic_options("broker-1:9092,broker-2:9092", "sensor-readings", group_id_prefix="alerts",
+                         maxOffsetsPerTrigger=100000)
+    assert opts == {"kafka.bootstrap.servers": "broker-1:9092,broker-2:9092",
+                    "subscribe": "sensor-readings", "startingOffsets": "latest",
+                    "groupIdPrefix": "alerts", "maxOffsetsPerTrigger": "100000"}
+    with pytest.raises(ValueError):
+        topic_options("", "t")

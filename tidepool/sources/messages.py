@@ -98,20 +98,26 @@ def malformed_readings(messages: DataFrame) -> DataFrame:
         .select(*MESSAGE_ID, message_text(F.col("value")).alias("raw"), "reason")
 
 
+def topic_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
+                  group_id_prefix: str | None = None, **extra: str) -> dict[str, str]:
+    """Kafka source options for one topic, values only decoded later by :func:`readings`."""
+    if not bootstrap_servers or not topic:
+        raise ValueError("bootstrap servers and topic are required")
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
+               "startingOffsets": starting_offsets}
+    if group_id_prefix:
+        options["groupIdPrefix"] = group_id_prefix
+    options.update({k: str(v) for k, v in extra.items()})
+    return options
+
+
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                starting_offsets: str = "latest", group_id_prefix: str | None = None,
-               **options: str) -> DataFrame:
+               **extra: str) -> DataFrame:
     """Stream a Kafka topic; rows keep Kafka's record shape.
 
     Offsets are tracked in the query's checkpoint, so a restarted query
     resumes where it stopped.  Needs the Spark Kafka connector on the classpath.
     """
-    reader = spark.readStream.format("kafka") \
-        .option("kafka.bootstrap.servers", bootstrap_servers) \
-        .option("subscribe", topic) \
-        .option("startingOffsets", starting_offsets)
-    if group_id_prefix:
-        reader = reader.option("groupIdPrefix", group_id_prefix)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+    options = topic_options(bootstrap_servers, topic, starting_offsets, group_id_prefix, **extra)
+    return spark.readStream.format("kafka").options(**options).load()
