@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators.components import connected_components
-from tidepool.operators.heavy_hitters import heavy_hitters
+from tidepool.operators.frequent_items import heavy_hitters
 from tidepool.operators.sessions import overlap_groups
 from tidepool.plans import readings, words
 

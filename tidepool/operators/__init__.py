@@ -3,7 +3,7 @@ windows, watermark lateness, connected components, heavy hitters and index merge
 
 from tidepool.operators.components import connected_components
 from tidepool.operators.count_windows import count_window_average, count_window_tails, row_positions
-from tidepool.operators.heavy_hitters import heavy_hitters
+from tidepool.operators.frequent_items import heavy_hitters
 from tidepool.operators.index import documents, id_rejects, upsert_index
 from tidepool.operators.lateness import trace_watermark
 from tidepool.operators.rows import keep_rows

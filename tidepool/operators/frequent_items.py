@@ -74,10 +74,11 @@ def heavy_hitters(items: DataFrame, column: str, report_fraction: float,
         .mapInPandas(_summarize(k), _SUMMARY_SCHEMA) \
         .groupBy("item").agg(F.sum("count").alias("count"), F.sum("removed").alias("removed"),
                              F.sum("seen").alias("seen"))
-    tally = merged.where(F.col("item").isNull())
-    removed = tally.select(F.max("removed")).scalar()
-    seen = tally.select(F.max("seen")).scalar()
-    estimate = F.col("count") + removed
+    # One scalar subquery (a struct) carries both totals, so the summaries are
+    # computed once for it and once for the items, not once per total.
+    tally = merged.where(F.col("item").isNull()) \
+        .select(F.struct(F.max("removed").alias("removed"), F.max("seen").alias("seen"))).scalar()
+    estimate = F.col("count") + tally["removed"]
     return merged.where(F.col("item").isNotNull()) \
-        .where(estimate > F.lit(report_fraction) * seen) \
+        .where(estimate > F.lit(report_fraction) * tally["seen"]) \
         .select(F.col("item"), estimate.cast("long").alias("n_estimate"))

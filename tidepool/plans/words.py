@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import tokens
-from tidepool.operators.heavy_hitters import heavy_hitters
+from tidepool.operators.frequent_items import heavy_hitters
 from tidepool.operators.scan import bucketed_scan
 from tidepool.sources.tables import read_table
 
