@@ -24,9 +24,11 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from tidepool.functions.render import document_body, valid_document_id, window_label
 from tidepool.functions.text import tokens
 from tidepool.plans.readings import SESSION_GAP, THRESHOLD, summary_text
+from tidepool.plans.timed import parse_timed_lines
 from tidepool.session import run_folder
+from tidepool.sinks.lines import LineSink
 from tidepool.sinks.upsert import UpsertSink
-from tidepool.sources.logs import LINE_ID, parse_log_line, visible
+from tidepool.sources.logs import LINE_ID, parse_log_line, visible, watch_directory
 from tidepool.sources.messages import MESSAGE_ID, malformed_readings, message_text, readings
 from tidepool.streaming.sources import EndOfInput, table_stream
 from tidepool.streaming.state import stream_pair_averages, stream_running_totals
@@ -221,7 +223,6 @@ def event_time_sum_plan(lines: DataFrame, marker: DataFrame | None = None,
     watermark moves at micro-batch boundaries, so lateness is decided per
     batch: lines of one batch never make each other late.
     """
-    from tidepool.plans.timed import parse_timed_lines
     rows = parse_timed_lines(lines.select(F.col("value").alias("line"))) \
         .where(F.col("reason").isNull() & F.col("event_time").isNotNull()) \
         .select("event_time", "value")
@@ -318,8 +319,6 @@ def run_log_directory(spark: SparkSession, path: str, folder: str, window: str =
     that do not parse, with the reason).  Files read are remembered in the
     checkpoint, so a restart reads only new files.
     """
-    from tidepool.sinks.lines import LineSink
-    from tidepool.sources.logs import watch_directory
     marker = EndOfInput(f"{folder}/end", _LOG_SCHEMA, "file_modified")
     lines = watch_directory(spark, path)
     sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
