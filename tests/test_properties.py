@@ -61,3 +61,51 @@ def test_running_sums_match_model(spark, rows, bucket, parts):
         want_max[i] = max(strictly) if strictly else None
     assert {r.i: r.s for r in got.collect()} == want
     assert {r.i: r.m for r in before.collect()} == want_max
+
+
+# Small made-up keyed values: a hot key, negatives and nulls.
+VALUES = st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]),
+                            st.one_of(st.none(), st.integers(-9, 9))), min_size=1, max_size=40)
+STREAM_SETTINGS = settings(max_examples=4, deadline=None,
+                           suppress_health_check=[HealthCheck.function_scoped_fixture])
+
+
+@STREAM_SETTINGS
+@given(values=VALUES, cuts=st.lists(st.integers(1, 39), max_size=3, unique=True))
+def test_stream_state_does_not_depend_on_batch_cuts(spark, values, cuts):
+    from tidepool.session import run_folder
+    from tidepool.streaming import jobs
+    from tidepool.streaming.sources import folder_stream
+    rows = [(i, f"k{k}", k, v) for i, (k, v) in enumerate(values)]
+    bounds = sorted({c for c in cuts if c < len(rows)}) + [len(rows)]
+    folder = run_folder(spark, "p-cuts")
+    schema = "seq long, key string, key_id long, value int"
+    empty = spark.createDataFrame([], schema).schema
+    start = 0
+    for end in bounds:
+        spark.createDataFrame(rows[start:end], schema).coalesce(1).write.mode("append") \
+            .parquet(f"{folder}/input")
+        start = end
+        stream = folder_stream(spark, f"{folder}/input", empty, max_files_per_trigger=1)
+        pairs = jobs.run_count_window_average(
+            spark, stream.select("seq", F.col("key_id").alias("key"), F.col("value").cast("long")),
+            f"{folder}/pairs")
+        running = jobs.run_running_sum(spark, stream.select("seq", "key", "value"), f"{folder}/running")
+    want_pairs, want_running, pending, count, total = [], {}, {}, defaultdict(int), defaultdict(int)
+    for seq, key, key_id, v in rows:
+        if v is None:
+            continue
+        total[key] += v
+        want_running[seq] = total[key]
+        if key_id in pending:
+            s = pending.pop(key_id) + v
+            want_pairs.append((key_id, count[key_id], 2, int(s / 2)))
+            count[key_id] += 1
+        else:
+            pending[key_id] = v
+    got_pairs = sorted(tuple(r) for r in pairs.latest(spark, "key long, bucket long, n long, avg long")
+                       .select("key", "bucket", "n", "avg").collect())
+    got_running = {r.seq: r.running_total for r in
+                   running.latest(spark, "seq long, key string, value int, running_total long").collect()}
+    assert got_pairs == sorted(want_pairs)
+    assert got_running == want_running
