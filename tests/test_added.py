@@ -22,3 +22,10 @@ def test_session_gap_profile(spark, request, tables, time_range):
     con = request.getfixturevalue("duck_sf001" if tables == "sf001" else "duck_odd")
     df = readings.session_gap_profile(spark, folder, time_range=time_range)
     assert_same_rows(df, con, readings.SESSION_GAP_PROFILE_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_co_location_groups_match_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    con = request.getfixturevalue("duck_sf001" if tables == "sf001" else "duck_odd")
+    assert_same_rows(readings.co_location_groups(spark, folder), con, readings.CO_LOCATION_GROUPS_SQL)

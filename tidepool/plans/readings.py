@@ -541,3 +541,20 @@ SELECT location, count(*) AS gaps,
   (count(*) FILTER (WHERE gap <= 5000)) / count(*) AS within_gap_share
 FROM g GROUP BY location
 """
+
+# Users linked by overlapping sessions at a location, grouped by reachability.
+# (Pairwise overlaps are fine for a cross-check at small scale; the query itself
+# never forms pairs.)
+CO_LOCATION_GROUPS_SQL = _SESSIONS_SQL.replace("WITH m AS", "WITH RECURSIVE m AS", 1) + """
+, spans AS (SELECT user_id, location, first_us AS s, last_us + 5000000 AS e FROM sessions)
+, links AS (
+  SELECT DISTINCT a.user_id AS src, b.user_id AS dst FROM spans a JOIN spans b
+    ON a.location = b.location AND a.s < b.e AND b.s < a.e AND a.user_id <> b.user_id
+), users AS (SELECT DISTINCT user_id FROM spans)
+, reach(user_id, label) AS (
+  SELECT user_id, user_id FROM users
+  UNION
+  SELECT l.dst, r.label FROM reach r JOIN links l ON r.user_id = l.src
+), groups AS (SELECT user_id, min(label) AS group_id FROM reach GROUP BY user_id)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
