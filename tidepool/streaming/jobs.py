@@ -427,9 +427,11 @@ def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
                             .option("checkpointLocation", f"{folder}/checkpoint/quarantine")
                             .trigger(availableNow=True).start())
     # The side outputs run concurrently with the session query, each with its own checkpoint.
-    run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
-    for query in side_queries:
-        query.awaitTermination()
+    try:
+        run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
+    finally:
+        for query in side_queries:
+            query.awaitTermination()
     if end_of_input:
         marker.mark(spark)
         run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
