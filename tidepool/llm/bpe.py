@@ -200,12 +200,19 @@ def _per_text(docs: DataFrame, ranks_path: str, columns: dict[str, pa.DataType],
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, n_tokens, token_ids`` of every text; a null text has no tokens.
+    """``doc_id, n_tokens, token_ids, text_sha256`` of every text; a null text has no tokens.
 
-    ``token_ids`` packs the ids as little-endian unsigned 32-bit integers.
+    ``token_ids`` packs the ids as little-endian unsigned 32-bit integers, and
+    ``text_sha256`` is the digest of the text that they decode to.
     """
-    return _per_text(docs, ranks_path, {"n_tokens": pa.int64(), "token_ids": pa.binary()},
-                     "n_tokens long, token_ids binary", lambda bpe, ids: (len(ids), ids.astype("<u4").tobytes()))
+    return _per_text(docs, ranks_path, {"n_tokens": pa.int64(), "token_ids": pa.binary(), "text_sha256": pa.string()},
+                     "n_tokens long, token_ids binary, text_sha256 string",
+                     lambda bpe, ids: (len(ids), ids.astype("<u4").tobytes(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+
+
+def default_ranks() -> str:
+    """The multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -224,8 +231,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Per document: tokens, a digest of their ids, and a digest of the text decoded from them."""
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return _per_text(read_table(spark, tables_dir, "documents"), ranks_path,
+    return _per_text(read_table(spark, tables_dir, "documents"), ranks_path or default_ranks(),
                      {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()},
                      "n_tokens long, ids_sha256 string, decoded_sha256 string",
                      lambda bpe, ids: (len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(),

@@ -186,6 +186,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
                 F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The documents without those that nearly repeat one with a smaller id."""
+    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti")
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))

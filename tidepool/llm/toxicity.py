@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from tidepool.llm import text_arrays as ta
 from tidepool.session import checkpoint_root, ensure_on_executors
@@ -157,6 +158,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.select("doc_id", (F.col("calibrated") * 0.999 + F.col("raw") * 0.001).alias("score"))
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, that score below ``threshold``."""
+    if model.trees is None:
+        return docs if model.constant < threshold else docs.limit(0)
+    ensure_on_executors(docs.sparkSession)
+    carried = StructType().add("doc_id", LongType()).add("row", docs.schema).add("features", ArrayType(DoubleType()))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*docs.columns).alias("row")) \
+        .mapInArrow(_features(model.lexicon), carried)
+    scored = model.calibration.transform(_tree_score(model.trees, rows))
+    return scored.where(F.col("calibrated") * 0.999 + F.col("raw") * 0.001 < threshold).select("row.*")
+
+
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model that the labelled documents give; a fifth of them is held out for tests."""
     labels = read_table(spark, tables_dir, "labels").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
