@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import text_arrays as ta
-from tidepool.llm.shared_windows import Segments, WindowRule, covered, repeated_spans
+from tidepool.llm.shared_windows import Segments, WindowRule, attach_spans, covered, repeated_spans
 from tidepool.sources.tables import read_table
 
 
@@ -92,9 +92,7 @@ def keep_new_words(docs: DataFrame, window: int = 50) -> DataFrame:
     part in the comparison; rows that repeat an id and its text keep the same words.
     """
     docs = docs.select("doc_id", "text")
-    joined = docs.alias("d").join(repeated_word_spans(docs, window).alias("s"),
-                                  F.col("d.doc_id") == F.col("s.doc_id"), "left")
-    return joined.select(
+    return attach_spans(docs, repeated_word_spans(docs, window)).select(
         "d.doc_id", F.arrow_udf(_keep_words, KEPT)("d.text", "s.spans").alias("r")).select("doc_id", "r.*")
 
 

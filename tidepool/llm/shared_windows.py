@@ -235,6 +235,21 @@ def repeated_spans(docs: DataFrame, rule: WindowRule,
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
+def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` as ``d`` with the column ``s.spans``, null where nothing repeats.
+
+    Rows with an id are joined by themselves: where only ids and texts are asked for,
+    Spark then shuffles the texts once for this join and the one that cut segments.
+    """
+    def joined(part: DataFrame, found: DataFrame) -> DataFrame:
+        return part.alias("d").join(found.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left") \
+            .select(F.struct("d.*").alias("d"), F.struct("s.spans").alias("s"))
+
+    without_id = docs.where("doc_id IS NULL").select(
+        F.struct("*").alias("d"), F.struct(F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")).alias("s"))
+    return joined(docs.where("doc_id IS NOT NULL"), spans).union(without_id)
+
+
 def covered(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:
     """Merge overlapping or touching spans and clip them to ``length``."""
     merged: list[list[int]] = []

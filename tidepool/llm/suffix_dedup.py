@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.shared_windows import Segments, WindowRule, covered, repeated_spans
+from tidepool.llm.shared_windows import Segments, WindowRule, attach_spans, covered, repeated_spans
 from tidepool.sources.tables import read_table
 
 
@@ -112,7 +112,7 @@ def repeated_by_suffix_array(segments: Segments, rule: WindowRule) -> np.ndarray
 
 def repeated_byte_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     """``doc_id, spans``: byte ranges that repeat an earlier passage; they may overlap."""
-    return repeated_spans(docs, WindowRule("bytes", window, gram=max(1, window // 3), across_documents=False),
+    return repeated_spans(docs, WindowRule("bytes", window, gram=max(1, window // 4), across_documents=False),
                           repeated_by_suffix_array)
 
 
@@ -147,11 +147,6 @@ def _cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(rows, pa.string())
 
 
-def _with_spans(docs: DataFrame, window: int) -> DataFrame:
-    return docs.alias("d").join(repeated_byte_spans(docs, window).alias("s"),
-                                F.col("d.doc_id") == F.col("s.doc_id"), "left")
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 100) -> DataFrame:
     """The documents with repeated passages cut out of ``text``; other columns stay.
 
@@ -161,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100) -> DataFrame:
     present, follows the new text.
     """
     cut = F.arrow_udf(_cut_text, "string")("d.text", "s.spans")
-    joined = _with_spans(docs, window)
+    joined = attach_spans(docs, repeated_byte_spans(docs, window))
     kept = joined.select(*[(cut.alias("text") if c == "text" else F.col(f"d.`{c}`")) for c in docs.columns])
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
@@ -169,5 +164,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: bytes, bytes removed as repeats of 100 bytes or more, and a digest of the rest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return _with_spans(docs, 100).select(
+    return attach_spans(docs, repeated_byte_spans(docs)).select(
         "d.doc_id", F.arrow_udf(_digest, DIGEST)("d.text", "s.spans").alias("r")).select("doc_id", "r.*")
