@@ -85,7 +85,8 @@ def _sharing_a_table(sketches: DataFrame) -> DataFrame:
     # A half that nobody else has can't complete a key that somebody else has.
     halves = halves.join(again, ["place", "half"]).groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("place") < HALVES, F.struct("place", "half"))).alias("left"),
-        F.collect_list(F.when(F.col("place") >= HALVES, F.struct("place", "half"))).alias("right"))
+        F.collect_list(F.when(F.col("place") >= HALVES, F.struct("place", "half"))).alias("right")) \
+        .where("size(left) > 0 AND size(right) > 0").checkpoint()
     keys = halves.select("doc_id", "right", F.explode("left").alias("l")) \
         .select("doc_id", "l", F.explode("right").alias("r")).select("doc_id", F.xxhash64("l", "r").alias("key"))
     tables = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
@@ -119,13 +120,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         .where(f"100 * common >= {similarity} * (size(a) + size(b) - common)").select("src", "dst")
 
 
-def _link(sets: DataFrame, similarity: int, pivots: int = 16) -> DataFrame:
+def _link(sets: DataFrame, similarity: int, pivots: int = 64) -> DataFrame:
     """``id, component`` of documents connected by similar enough full sets.
 
     Documents meet in buckets, one per rare shingle.  First each is compared with
     one pivot, the smallest id it meets.  Then every bucket that still holds more
     than one component compares its first ``pivots`` members with its members in
-    other components and lets those pivots go; their number doubles each time.  The
+    other components and lets those pivots go; their number grows each time.  The
     loop ends when no bucket is left with two components, so no link between
     components is missed and a group of n copies costs about n comparisons.
     """
@@ -135,8 +136,8 @@ def _link(sets: DataFrame, similarity: int, pivots: int = 16) -> DataFrame:
     pairs = buckets.join(smallest, "shingle").where("doc_id > dst") \
         .groupBy(F.col("doc_id").alias("src")).agg(F.min("dst").alias("dst"))
     links = _verified(pairs, sets, similarity).checkpoint()
+    labels = connected_components(vertices, links)
     while True:
-        labels = connected_components(vertices, links)
         labelled = buckets.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
         mixed = labelled.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
             .where("lo < hi").select("shingle")
@@ -148,10 +149,14 @@ def _link(sets: DataFrame, similarity: int, pivots: int = 16) -> DataFrame:
             "shingle", F.col("doc_id").alias("dst"), F.col("component").alias("of"), F.col("n").alias("m"))
         pairs = members.join(first, "shingle").where("component <> of AND doc_id <> dst") \
             .where(f"100 * least(n, m) >= {similarity} * greatest(n, m)") \
-            .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst")).distinct()
-        links = links.union(_verified(pairs, sets, similarity)).checkpoint()
+            .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst")).distinct().checkpoint()
+        if not pairs.isEmpty():
+            found = _verified(pairs, sets, similarity).checkpoint()
+            if not found.isEmpty():
+                links = links.union(found)
+                labels = connected_components(vertices, links)
         buckets = members.where(F.col("place") > pivots).select("doc_id", "n", "shingle")
-        pivots *= 2
+        pivots *= 8
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:

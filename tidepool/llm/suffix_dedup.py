@@ -112,7 +112,7 @@ def repeated_by_suffix_array(segments: Segments, rule: WindowRule) -> np.ndarray
 
 def repeated_byte_spans(docs: DataFrame, window: int = 100) -> DataFrame:
     """``doc_id, spans``: byte ranges that repeat an earlier passage; they may overlap."""
-    return repeated_spans(docs, WindowRule("bytes", window, gram=max(1, window // 4), across_documents=False),
+    return repeated_spans(docs, WindowRule("bytes", window, gram=max(1, 2 * window // 5), across_documents=False),
                           repeated_by_suffix_array)
 
 
