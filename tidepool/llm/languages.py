@@ -70,8 +70,10 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]
     table = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text") \
         .mapInArrow(_counts, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     langs = sorted(set(table["lang"].to_pylist()))
+    if not langs:
+        return [], np.zeros((GRAM_SLOTS, 0), np.float32), np.zeros((len(SCRIPT_STARTS), 0), bool)
     counts = np.zeros((GRAM_SLOTS + len(SCRIPT_STARTS), len(langs)))
-    counts[table["slot"].to_numpy(), np.searchsorted(langs, table["lang"].to_pylist()) if langs else []] = table["n"].to_numpy()
+    counts[table["slot"].to_numpy(), np.searchsorted(langs, table["lang"].to_pylist())] = table["n"].to_numpy()
     grams, scripts = counts[:GRAM_SLOTS] + 0.5, counts[GRAM_SLOTS:]
     scores = np.log(grams / grams.sum(0))
     allowed = scripts > 0.001 * scripts.sum(0)

@@ -47,18 +47,18 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], most_
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, exact_below: int = 1 << 16) -> np.ndarray:
     """How many documents of each length to take so that their words come as near below ``budget`` as found.
 
-    A proportional part of each length and then the longest documents bring what is
-    left under ``exact_below``; a bounded knapsack over all remaining documents fits that.
+    All but ``exact_below`` words are taken as a proportional part of each length, then
+    from the longest documents; a bounded knapsack over the remaining ones fits the rest.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    take = (counts.astype(object) * budget // total).astype(np.int64)
+    take = (counts.astype(object) * max(budget - exact_below, 0) // total).astype(np.int64)
     left = budget - int((lengths * take).sum())
     for i in np.argsort(-lengths):
         if left <= exact_below:
             break
-        more = min(int(counts[i] - take[i]), left // int(lengths[i]))
+        more = min(int(counts[i] - take[i]), left // int(lengths[i]), -(-(left - exact_below) // int(lengths[i])))
         take[i] += more
         left -= more * int(lengths[i])
     left = min(left, exact_below)
