@@ -20,8 +20,11 @@ def ms_to_ts(ms: Column) -> Column:
 
 
 def floor_ms(ms: Column, size_ms: int) -> Column:
-    """Start of the epoch-aligned interval of ``size_ms`` holding ``ms`` (floor, also below 0)."""
-    return ms - F.pmod(ms, F.lit(size_ms).cast("long"))
+    """Start of the epoch-aligned interval of ``size_ms`` holding ``ms`` (floor, also below 0).
+
+    Null if the start lies below the smallest long.
+    """
+    return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms).cast("long")))
 
 
 def hour_start(ts: Column) -> Column:

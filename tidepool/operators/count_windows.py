@@ -34,7 +34,7 @@ def count_window_average(df: DataFrame, keys: Sequence[str], order: Sequence[str
     rows = df.where(F.col(value).isNotNull())
     pos = row_positions(rows, keys, order, bucket, "_cw_pos")
     grouped = pos.groupBy(*keys, F.expr(f"(_cw_pos - 1) div {int(size)}").alias("bucket")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("_cw_sum"))
+        F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("decimal(20,0)")).alias("_cw_sum"))
     return grouped.where(F.col("n") == size).select(
         *keys, "bucket", "n", F.expr("_cw_sum div n").alias("avg"))
 

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from tidepool.functions.render import document_body, valid_document_id
 
 
-def documents(df: DataFrame, text: Column, body_text: Column | None = None) -> DataFrame:
+def documents(df: DataFrame, text: Column, body_text: Column | None = None,
+              valid_ids_only: bool = True) -> DataFrame:
     """Distinct documents ``id, body`` with ``id = text`` and body ``{"data": body_text}``.
 
     ``body_text`` defaults to the id.  Texts that cannot be ids (empty or over
-    512 UTF-8 bytes) are left out; see :func:`id_rejects`.  The distinct is a
+    512 UTF-8 bytes) are left out if ``valid_ids_only``; see :func:`id_rejects`.  The distinct is a
     hash aggregate with map-side combining, so a text repeated by a third of
     all rows collapses before the shuffle.
     """
     body_src = text if body_text is None else body_text
     docs = df.select(text.alias("id"), document_body(body_src).alias("body")) \
-        .where(F.col("id").isNotNull() & valid_document_id(F.col("id")))
+        .where(F.col("id").isNotNull())
+    if valid_ids_only:
+        docs = docs.where(valid_document_id(F.col("id")))
     if body_text is None:
         return docs.dropDuplicates(["id"])
     return docs.groupBy("id").agg(F.max("body").alias("body"))

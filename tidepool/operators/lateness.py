@@ -34,9 +34,9 @@ def trace_watermark(df: DataFrame, order: Sequence[str | Column], bucket: Column
     out = bucketed_scan(df, [], order, bucket, F.col(event_ms), "_wm_max", how="max",
                         frame=frame)
     start = floor_ms(F.col(event_ms), window_ms)
-    return out.withColumn("watermark_ms", F.col("_wm_max") - F.lit(delay_ms)) \
+    return out.withColumn("watermark_ms", F.try_subtract("_wm_max", F.lit(delay_ms))) \
         .withColumn("window_start_ms", start) \
-        .withColumn("window_end_ms", start + F.lit(window_ms)) \
+        .withColumn("window_end_ms", F.try_add(start, F.lit(window_ms))) \
         .withColumn("late", F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"),
                                        F.lit(False))) \
         .drop("_wm_max")

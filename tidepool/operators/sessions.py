@@ -56,7 +56,7 @@ def sessionize(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Colum
     d = d.withColumn("_s_sid", F.sum("_s_new").over(w.rowsBetween(_U, Window.currentRow)))
     partials = d.groupBy(*parts, "_s_sid").agg(
         F.min("_s_t").alias("_s_first"), F.max("_s_t").alias("_s_last"),
-        F.sum("_s_v").alias("_s_total"), F.count(F.lit(1)).alias("_s_n"))
+        F.sum(F.col("_s_v").cast("decimal(20,0)")).alias("_s_total"), F.count(F.lit(1)).alias("_s_n"))
     # Both the stitching summary and the final merge read the partial sessions.
     # Checkpointing them to the shared checkpoint folder computes the input
     # scan, parse and shuffle once, and cuts the lineage at this point.

@@ -83,7 +83,7 @@ def location_integer_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact location: readings and their integer mean (truncated toward zero)."""
     dec = reading_decode(spark, tables_dir)
     agg = dec.groupBy("location").agg(F.count(F.lit(1)).alias("n"),
-                                      F.sum("intensity").alias("_sum"))
+                                      F.sum(F.col("intensity").cast("decimal(20,0)")).alias("_sum"))
     return agg.select("location", "n", F.expr("_sum div n").alias("avg_intensity"))
 
 
@@ -145,7 +145,7 @@ def session_documents_per_session(spark: SparkSession, tables_dir: str) -> DataF
     ident = tuple_text(F.col("user_id"), F.col("location"),
                        F.unix_millis("session_start"), F.unix_millis("session_end"))
     body = summary_text(F.col("user_id"), F.col("location"), F.col("avg_intensity"), F.col("n"))
-    return documents(sess, ident, body_text=body)
+    return documents(sess, ident, body_text=body, valid_ids_only=False)
 
 
 def alerts_per_location_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def parse_timed_lines(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason) \
         .withColumn("ts_ms", F.when(ok, ts)) \
         .withColumn("value", F.when(ok, value)) \
-        .withColumn("event_time", F.when(F.abs(F.col("ts_ms")) <= _MAX_TS_MS,
+        .withColumn("event_time", F.when(F.col("ts_ms").between(-_MAX_TS_MS, _MAX_TS_MS),
                                          F.timestamp_millis(F.col("ts_ms"))))
 
 

@@ -171,7 +171,7 @@ def keyed_window_sum_plan(samples: DataFrame, marker: DataFrame | None = None,
 
 
 def run_keyed_window_sum(spark: SparkSession, samples: DataFrame, folder: str,
-                         end_of_input: bool = True, on_totals: BatchSink | None = None) -> UpsertSink:
+                         end_of_input: bool = False, on_totals: BatchSink | None = None) -> UpsertSink:
     """Run the keyed window sums; ``on_totals`` receives each batch of closed windows."""
     marker = EndOfInput(f"{folder}/end", _SAMPLE_SCHEMA, "arrival")
     sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
@@ -180,6 +180,7 @@ def run_keyed_window_sum(spark: SparkSession, samples: DataFrame, folder: str,
     if end_of_input:
         marker.mark(spark)
         run_available(plan, folder, _fan_out(sink, on_totals), "append")
+        marker.finish(spark)
     return sink
 
 
@@ -187,7 +188,8 @@ def keyed_window_sum_stream(spark: SparkSession, tables_dir: str,
                             folder: str | None = None) -> DataFrame:
     """Keyed 5 s arrival-window sums emitted as windows close, over the whole run."""
     folder = folder or run_folder(spark, "keyed-window")
-    sink = run_keyed_window_sum(spark, table_stream(spark, tables_dir, "metric_samples"), folder)
+    sink = run_keyed_window_sum(spark, table_stream(spark, tables_dir, "metric_samples"), folder,
+                                end_of_input=True)
     return sink.latest(spark, "key string, window_start timestamp, window_end timestamp, total long")
 
 
@@ -236,7 +238,7 @@ def event_time_sum_plan(lines: DataFrame, marker: DataFrame | None = None,
 
 
 def run_event_time_sum(spark: SparkSession, lines: DataFrame, folder: str,
-                       end_of_input: bool = True) -> tuple[UpsertSink, int]:
+                       end_of_input: bool = False) -> tuple[UpsertSink, int]:
     """Run the event-time sums; returns the sink and the number of late rows dropped."""
     marker = EndOfInput(f"{folder}/end", _TIMED_SCHEMA, "event_time")
     sink = UpsertSink(f"{folder}/windows", ["window_start"])
@@ -251,6 +253,8 @@ def run_event_time_sum(spark: SparkSession, lines: DataFrame, folder: str,
         query.awaitTermination()
         dropped += sum(op.get("numRowsDroppedByWatermark", 0)
                        for p in query.recentProgress for op in p.get("stateOperators", []))
+    if end_of_input:
+        marker.finish(spark)
     return sink, dropped
 
 
@@ -290,7 +294,7 @@ def log_window_count_plan(lines: DataFrame, marker: DataFrame | None = None,
 
 
 def run_log_window_count(spark: SparkSession, lines: DataFrame, folder: str,
-                         end_of_input: bool = True) -> UpsertSink:
+                         end_of_input: bool = False) -> UpsertSink:
     marker = EndOfInput(f"{folder}/end", _LOG_SCHEMA, "file_modified")
     sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
     plan = log_window_count_plan(lines, marker.stream(spark))
@@ -298,6 +302,7 @@ def run_log_window_count(spark: SparkSession, lines: DataFrame, folder: str,
     if end_of_input:
         marker.mark(spark)
         run_available(plan, folder, sink, "append")
+        marker.finish(spark)
     return sink
 
 
@@ -305,7 +310,8 @@ def log_window_count_stream(spark: SparkSession, tables_dir: str,
                             folder: str | None = None) -> DataFrame:
     """Level counts per 5 s window of file arrival from a stream of landed log lines."""
     folder = folder or run_folder(spark, "log-window")
-    sink = run_log_window_count(spark, table_stream(spark, tables_dir, "log_lines"), folder)
+    sink = run_log_window_count(spark, table_stream(spark, tables_dir, "log_lines"), folder,
+                                end_of_input=True)
     return sink.latest(spark, "key string, window_start timestamp, window_end timestamp, "
                               "n long, label string")
 
@@ -334,6 +340,7 @@ def run_log_directory(spark: SparkSession, path: str, folder: str, window: str =
     if end_of_input:
         marker.mark(spark)
         run_available(plan, folder, _fan_out(sink, labels), "append", "windows")
+        marker.finish(spark)
     return sink
 
 
@@ -403,7 +410,7 @@ def raw_lines_plan(messages: DataFrame, lateness: str = "1 day") -> DataFrame:
 
 
 def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
-                       end_of_input: bool = True, tap: bool = True, quarantine: bool = True,
+                       end_of_input: bool = False, tap: bool = True, quarantine: bool = True,
                        lateness: str = "1 day", index_writer: BatchSink | None = None) -> UpsertSink:
     """Run the session-alert job with its side outputs from the same source.
 
@@ -435,6 +442,7 @@ def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
     if end_of_input:
         marker.mark(spark)
         run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
+        marker.finish(spark)
     return sink
 
 
@@ -442,7 +450,8 @@ def session_alerts_stream(spark: SparkSession, tables_dir: str,
                           folder: str | None = None) -> DataFrame:
     """The session-alert job run as a stream over the topic; the final index."""
     folder = folder or run_folder(spark, "session-alerts")
-    sink = run_session_alerts(spark, table_stream(spark, tables_dir, "reading_messages"), folder)
+    sink = run_session_alerts(spark, table_stream(spark, tables_dir, "reading_messages"), folder,
+                              end_of_input=True)
     return sink.latest(spark, "id string, body string")
 
 

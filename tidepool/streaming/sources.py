@@ -47,6 +47,10 @@ class EndOfInput:
     it reaches the watermark), and call :meth:`mark` once all input is in: the
     marker row, whose payload columns are null, closes every open window and
     is itself removed by the job's ``count(value) > 0`` style check.
+
+    The checkpoint keeps that watermark, so rows read later would all be late.
+    :meth:`finish` records that the final run is complete, and :meth:`stream` then
+    refuses the folder.  A final run that was cut short can still be resumed.
     """
 
     def __init__(self, folder: str, schema: StructType, time_col: str):
@@ -55,6 +59,8 @@ class EndOfInput:
         self.time_col = time_col
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        if path_exists(spark, f"{self.folder}-finished"):
+            raise RuntimeError(f"{self.folder}: this run has closed all its windows; start new input in a new folder")
         # An empty write creates the folder, so the stream can start before any marker.
         if not path_exists(spark, self.folder):
             spark.createDataFrame([], self.schema).write.parquet(self.folder)
@@ -65,3 +71,7 @@ class EndOfInput:
         row[self.time_col] = END_OF_INPUT
         spark.createDataFrame([tuple(row[f.name] for f in self.schema.fields)], self.schema) \
             .coalesce(1).write.mode("append").parquet(self.folder)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Record that everything up to the marker has been written."""
+        spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.folder}-finished")

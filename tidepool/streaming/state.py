@@ -24,9 +24,10 @@ PAIR_OUTPUT = "key long, bucket long, n long, avg long"
 PAIR_STATE = "pending_seq long, pending_value long, has_pending boolean, emitted long"
 
 
-def truncated_mean(total: np.ndarray, n: int) -> np.ndarray:
-    """Integer mean truncated toward zero (Python's ``//`` would floor negatives)."""
-    return np.sign(total) * (np.abs(total) // n)
+def pair_mean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Integer mean of two longs, truncated toward zero, though their sum may not fit a long."""
+    floor = (a >> 1) + (b >> 1) + (a & b & 1)
+    return floor + ((floor < 0) & ((a ^ b) & 1 == 1))
 
 
 def _pair_values(key: tuple, batches: Iterator[pd.DataFrame],
@@ -42,9 +43,8 @@ def _pair_values(key: tuple, batches: Iterator[pd.DataFrame],
             seqs = np.concatenate([[pending_seq], seqs])
     pairs = len(values) // 2
     if pairs:
-        totals = values[0:2 * pairs:2] + values[1:2 * pairs:2]
         yield pd.DataFrame({"key": key[0], "bucket": np.arange(emitted, emitted + pairs),
-                            "n": 2, "avg": truncated_mean(totals, 2)})
+                            "n": 2, "avg": pair_mean(values[0:2 * pairs:2], values[1:2 * pairs:2])})
     if len(values) % 2:
         state.update((int(seqs[-1]), int(values[-1]), True, emitted + pairs))
     else:
