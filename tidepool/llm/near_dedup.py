@@ -7,8 +7,9 @@ a similarity of 0.75 a pair shares no table with a chance of 2 * 0.4375**12, abo
 one in 10,000, and far less above.
 
 Documents that share a table are verified on their full shingle sets.  A group of
-copies can be large, so members are compared with a few pivots and only as long as
-they belong to different components; see ``_link``.
+copies can be large, so each document is first compared with one pivot, the smallest
+id of most of its tables.  Tables that this leaves with more than one component are
+settled by ``_link_rest``.
 """
 
 from __future__ import annotations
@@ -78,8 +79,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "shingles"])
 
 
-def _sharing_a_table(sketches: DataFrame) -> DataFrame:
-    """Ids of the documents that share a tensored table key with another one."""
+def _shared_tables(sketches: DataFrame) -> DataFrame:
+    """``key, doc_id, pivot``: who is in each tensored table of several documents, and its smallest id."""
     halves = sketches.select("doc_id", F.posexplode("halves").alias("place", "half"))
     again = halves.groupBy("place", "half").agg(F.count("*").alias("n")).where("n > 1").select("place", "half")
     # A half that nobody else has can't complete a key that somebody else has.
@@ -89,8 +90,28 @@ def _sharing_a_table(sketches: DataFrame) -> DataFrame:
         .where("size(left) > 0 AND size(right) > 0").checkpoint()
     keys = halves.select("doc_id", "right", F.explode("left").alias("l")) \
         .select("doc_id", "l", F.explode("right").alias("r")).select("doc_id", F.xxhash64("l", "r").alias("key"))
-    tables = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return keys.join(tables, "key").select("doc_id").distinct()
+    tables = keys.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")) \
+        .where("pivot < last").select("key", "pivot")
+    return keys.join(tables, "key")
+
+
+def _closest_pivots(tables: DataFrame) -> DataFrame:
+    """Each document with the pivot that it meets in most tables, as ``src, dst``."""
+    return tables.where("doc_id > pivot").groupBy("doc_id", "pivot").agg(F.count("*").alias("n")) \
+        .groupBy(F.col("doc_id").alias("src")) \
+        .agg(F.max_by("pivot", F.struct("n", -F.col("pivot"))).alias("dst"))
+
+
+def _undecided(tables: DataFrame, compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Ids in the tables where two documents may be similar that no link connects yet."""
+    met = tables.join(compared.select(F.col("src").alias("doc_id"), "dst"), "doc_id", "left") \
+        .join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+        .withColumn("label", F.coalesce("component", "doc_id"))
+    mixed = met.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"),
+        F.bool_and(F.col("doc_id").eqNullSafe(F.col("pivot")) | F.col("dst").eqNullSafe(F.col("pivot"))).alias("done")) \
+        .where("lo < hi AND NOT (n = 2 AND done)").select("key")
+    return tables.join(mixed, "key").select("doc_id").distinct()
 
 
 def _rare_shared_shingles(sets: DataFrame, similarity: int) -> DataFrame:
@@ -111,51 +132,49 @@ def _rare_shared_shingles(sets: DataFrame, similarity: int) -> DataFrame:
         .select("doc_id", "n", F.explode("known.shingle").alias("shingle"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``src, dst`` whose full sets are similar enough."""
+def _compare(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs ``src, dst``, and in ``linked`` whether their full sets are similar enough."""
+    # Many pairs can have one pivot, so its set travels to them and not they to it.
     a = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"))
     b = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
-    return pairs.join(a, "src").join(b, "dst").withColumn("common", common) \
-        .where(f"100 * common >= {similarity} * (size(a) + size(b) - common)").select("src", "dst")
+    return pairs.join(b, "dst").join(a, "src").withColumn("common", common) \
+        .select("src", "dst", F.expr(f"100 * common >= {similarity} * (size(a) + size(b) - common)").alias("linked"))
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("src", "dst")).alias("id"))
 
 
-def _link(sets: DataFrame, similarity: int, pivots: int = 64) -> DataFrame:
-    """``id, component`` of documents connected by similar enough full sets.
+def _link_rest(sets: DataFrame, links: DataFrame, labels: DataFrame, similarity: int, pivots: int = 64) -> DataFrame:
+    """``links`` and those that still connect different components within ``sets``.
 
-    Documents meet in buckets, one per rare shingle.  First each is compared with
-    one pivot, the smallest id it meets.  Then every bucket that still holds more
+    Documents meet in buckets, one per rare shingle.  Every bucket that holds more
     than one component compares its first ``pivots`` members with its members in
     other components and lets those pivots go; their number grows each time.  The
     loop ends when no bucket is left with two components, so no link between
     components is missed and a group of n copies costs about n comparisons.
     """
-    buckets = _rare_shared_shingles(sets, similarity).checkpoint()
-    vertices = sets.select(F.col("doc_id").alias("id"))
-    smallest = buckets.groupBy("shingle").agg(F.min("doc_id").alias("dst"))
-    pairs = buckets.join(smallest, "shingle").where("doc_id > dst") \
-        .groupBy(F.col("doc_id").alias("src")).agg(F.min("dst").alias("dst"))
-    links = _verified(pairs, sets, similarity).checkpoint()
-    labels = connected_components(vertices, links)
+    buckets = _rare_shared_shingles(sets, similarity)
     while True:
-        labelled = buckets.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
+        labelled = buckets.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+            .withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
         mixed = labelled.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
             .where("lo < hi").select("shingle")
         place = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id"))
         members = labelled.join(mixed, "shingle").withColumn("place", place).checkpoint()
-        if members.isEmpty():
-            return labels
         first = members.where(F.col("place") <= pivots).select(
             "shingle", F.col("doc_id").alias("dst"), F.col("component").alias("of"), F.col("n").alias("m"))
         pairs = members.join(first, "shingle").where("component <> of AND doc_id <> dst") \
             .where(f"100 * least(n, m) >= {similarity} * greatest(n, m)") \
-            .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst")).distinct().checkpoint()
-        if not pairs.isEmpty():
-            found = _verified(pairs, sets, similarity).checkpoint()
-            if not found.isEmpty():
-                links = links.union(found)
-                labels = connected_components(vertices, links)
+            .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst")).distinct()
+        found = _compare(pairs, sets, similarity).where("linked").select("src", "dst").checkpoint()
+        links = links.union(found)
         buckets = members.where(F.col("place") > pivots).select("doc_id", "n", "shingle")
+        if buckets.isEmpty():
+            return links
+        if not found.isEmpty():
+            labels = connected_components(_ends(links), links)
         pivots *= 8
 
 
@@ -178,10 +197,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
     filled = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     equal = filled.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first"))
     firsts = filled.join(equal.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    sharing = _sharing_a_table(firsts)
-    sets = texts.join(sharing, "doc_id").dropDuplicates(["doc_id"]) \
+    tables = _shared_tables(firsts).checkpoint()
+    sets = texts.join(tables.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]) \
         .mapInArrow(_sets, "doc_id long, shingles array<long>").checkpoint()
-    groups = _link(sets, similarity).select(F.col("id").alias("first"), "component")
+    compared = _compare(_closest_pivots(tables), sets, similarity).checkpoint()
+    links = compared.where("linked").select("src", "dst")
+    pivot_links = links.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
+    labels = links.join(pivot_links, "dst", "left").select(F.col("src").alias("id"), F.coalesce("next", "dst").alias("component"))
+    rest = sets.join(_undecided(tables, compared, labels), "doc_id").checkpoint()
+    links = _link_rest(rest, links, labels, similarity)
+    groups = connected_components(_ends(links), links) \
+        .select(F.col("id").alias("first"), "component")
 
     component = equal.join(groups, "first", "left") \
         .select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"))
