@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import time
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tidepool.plans import counts, logs, metrics, readings, words
 from tidepool.session import run_folder
 from tidepool.sinks.bulk_index import BulkIndexWriter, FileTransport, bulk_bodies
 from tidepool.sinks.upsert import UpsertSink
+from tidepool.sources.messages import MESSAGE_ID
 from tidepool.sources.tables import read_table
 from tidepool.streaming import jobs
 from tidepool.streaming.replay import chunk_by_range, offset_chunks, seq_chunks, write_chunk
@@ -95,6 +97,8 @@ def test_log_windows_over_batches(spark, odd):
     got = holder["sink"].latest(spark, "key string, window_start timestamp, window_end timestamp, "
                                        "n long, label string")
     assert rows_of(got, cols) == rows_of(logs.log_window_count(spark, odd), cols)
+    labels = Counter(r.value for r in spark.read.text(f"{folder}/labels").collect())
+    assert labels == Counter(r.label for r in got.collect())
 
 
 def test_session_alerts_over_batches(spark, odd):
@@ -106,13 +110,27 @@ def test_session_alerts_over_batches(spark, odd):
         sink=jobs.run_session_alerts(spark, s, folder, end_of_input=last)))
     got = holder["sink"].latest(spark, "id string, body string")
     assert rows_of(got, ["id", "body"]) == rows_of(readings.session_alerts(spark, odd), ["id", "body"])
-    tap = spark.read.parquet(f"{folder}/raw_lines")
+    tap = UpsertSink(f"{folder}/raw_lines", MESSAGE_ID).latest(spark)
     want_tap = readings.raw_reading_tap(spark, odd)
     assert rows_of(tap, ["partition", "offset", "line"]) == rows_of(want_tap, ["partition", "offset", "line"])
-    bad = spark.read.parquet(f"{folder}/quarantine").dropDuplicates(["topic", "partition", "offset"])
+    bad = UpsertSink(f"{folder}/quarantine", MESSAGE_ID).latest(spark)
     assert bad.count() == readings.reading_quarantine(spark, odd).count()
 
 
+def test_raw_lines_keep_messages_that_come_days_late(spark):
+    # Made-up messages; the second file is two days older than the first.
+    folder = run_folder(spark, "t-late-tap")
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, timestampType int")
+    for offset, day in enumerate((4, 2, 2)):
+        row = (None, bytearray(b"1,a,9"), "t", 0, min(offset, 1), datetime(2026, 3, day), 0)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{folder}/input")
+        source = folder_stream(spark, f"{folder}/input", spark.createDataFrame([], schema).schema)
+        jobs.run_session_alerts(spark, source, folder)
+    lines = UpsertSink(f"{folder}/raw_lines", MESSAGE_ID).latest(spark)
+    assert rows_of(lines, ["offset", "line"]) == Counter([(0, "1,a,9"), (1, "1,a,9")])
+
+
 def test_index_stream_over_batches(spark, odd):
     folder = run_folder(spark, "t-index")
     holder = {}

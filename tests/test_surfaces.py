@@ -130,6 +130,19 @@ def test_log_directory_job_writes_labels_and_quarantine(spark, tmp_path):
     assert [(r.value, r.reason) for r in bad] == [("not-a-number INFO", "bad_time")]
 
 
+def test_log_directory_job_counts_a_file_older_than_the_last_one(spark, tmp_path):
+    from tidepool.streaming.jobs import run_log_directory
+    # Made-up log files for the test.
+    root = tmp_path / "late-logs"
+    root.mkdir()
+    folder = run_folder(spark, "t-latelog")
+    for name, modified in (("new.log", 1_772_500_000), ("old.log", 1_772_400_000)):
+        (root / name).write_text("1000 INFO up\n")
+        os.utime(root / name, (modified, modified))
+        sink = run_log_directory(spark, str(root), folder, end_of_input=name == "old.log")
+    assert sum(r.n for r in sink.latest(spark).collect()) == 2
+
+
 def test_command_line_lists_and_runs(spark, sf0001, tmp_path, capsys):
     from tidepool.__main__ import TABLE_QUERIES, main
     assert main(["list"]) == 0

@@ -295,13 +295,15 @@ def log_window_count_plan(lines: DataFrame, marker: DataFrame | None = None,
 
 def run_log_window_count(spark: SparkSession, lines: DataFrame, folder: str,
                          end_of_input: bool = False) -> UpsertSink:
+    """Window counts keyed by level and start; ``labels`` has one text line per closed window."""
     marker = EndOfInput(f"{folder}/end", _LOG_SCHEMA, "file_modified")
     sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
+    write = _fan_out(sink, LineSink(f"{folder}/labels", "label"))
     plan = log_window_count_plan(lines, marker.stream(spark))
-    run_available(plan, folder, sink, "append")
+    run_available(plan, folder, write, "append")
     if end_of_input:
         marker.mark(spark)
-        run_available(plan, folder, sink, "append")
+        run_available(plan, folder, write, "append")
         marker.finish(spark)
     return sink
 
@@ -320,6 +322,9 @@ def run_log_directory(spark: SparkSession, path: str, folder: str, window: str =
                       delay: str = "0 seconds", end_of_input: bool = False) -> UpsertSink:
     """Watch a log directory: window counts, their labels as text lines, and quarantine.
 
+    Lines are counted in the window of the clock time at which they are read, so a
+    file that is listed after a newer one still counts.
+
     Outputs under ``folder``: ``windows`` (keyed by key and window start),
     ``labels`` (one text line per closed window) and ``quarantine`` (lines
     that do not parse, with the reason).  Files read are remembered in the
@@ -335,7 +340,8 @@ def run_log_directory(spark: SparkSession, path: str, folder: str, window: str =
         .option("checkpointLocation", f"{folder}/checkpoint/quarantine") \
         .trigger(availableNow=True).start()
     quarantine.awaitTermination()
-    plan = log_window_count_plan(lines, marker.stream(spark), window=window, delay=delay)
+    read_now = lines.withColumn("file_modified", F.current_timestamp())
+    plan = log_window_count_plan(read_now, marker.stream(spark), window=window, delay=delay)
     run_available(plan, folder, _fan_out(sink, labels), "append", "windows")
     if end_of_input:
         marker.mark(spark)
@@ -366,7 +372,7 @@ def session_documents_plan(messages: DataFrame, marker: DataFrame | None = None,
         rows = rows.unionByName(marker)
     rows = rows.withWatermark("arrival", lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)
     sess = rows.groupBy("user_id", "location", F.session_window("arrival", gap)) \
-        .agg(F.count("intensity").alias("n"), F.sum("intensity").alias("total"))
+        .agg(F.count("intensity").alias("n"), F.sum(F.col("intensity").cast("decimal(20,0)")).alias("total"))
     sess = sess.where(F.col("n") >= min_readings)
     text = summary_text(F.col("user_id"), F.col("location"), F.expr("total div n"), F.col("n"))
     return sess.select(text.alias("id"), document_body(text).alias("body")) \
@@ -391,22 +397,29 @@ def live_session_documents_plan(spark: SparkSession, messages: DataFrame, gap: s
                 F.lit(None).cast("long").alias("intensity"), F.col("timestamp").alias("arrival"))
     sess = rows.unionByName(beats).withWatermark("arrival", "0 seconds") \
         .groupBy("user_id", "location", F.session_window("arrival", gap)) \
-        .agg(F.count("intensity").alias("n"), F.sum("intensity").alias("total"))
+        .agg(F.count("intensity").alias("n"), F.sum(F.col("intensity").cast("decimal(20,0)")).alias("total"))
     sess = sess.where(F.col("n") >= min_readings)
     text = summary_text(F.col("user_id"), F.col("location"), F.expr("total div n"), F.col("n"))
     return sess.select(text.alias("id"), document_body(text).alias("body")) \
         .where(valid_document_id(F.col("id")))
 
 
-def raw_lines_plan(messages: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """The raw text of every message with its partition and offset; replays dropped.
+def _split_messages(folder: str, tap: bool, quarantine: bool) -> BatchSink:
+    """Copy every message text of a batch, and the malformed ones once more with the reason.
 
-    Kept in Parquet rather than a plain text folder: message texts may hold
-    newlines, which a one-record-per-line file cannot represent.
+    Both outputs are keyed by message id, so a replay adds no second row however
+    late it comes.  Texts may hold newlines, which a file of lines cannot represent.
     """
-    return messages.where(F.col("value").isNotNull()).withWatermark("timestamp", lateness) \
-        .dropDuplicatesWithinWatermark(MESSAGE_ID) \
-        .select("partition", "offset", message_text(F.col("value")).alias("line"))
+    lines = UpsertSink(f"{folder}/raw_lines", MESSAGE_ID)
+    malformed = UpsertSink(f"{folder}/quarantine", MESSAGE_ID)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if tap:
+            lines(batch.where(F.col("value").isNotNull())
+                  .select(*MESSAGE_ID, message_text(F.col("value")).alias("line")), batch_id)
+        if quarantine:
+            malformed(malformed_readings(batch), batch_id)
+    return write
 
 
 def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
@@ -415,30 +428,22 @@ def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
     """Run the session-alert job with its side outputs from the same source.
 
     Outputs under ``folder``: ``documents`` (keyed by id, newer overwrites),
-    ``raw_lines`` (every message text once) and ``quarantine`` (malformed
-    messages with their offsets).  ``index_writer`` additionally receives each
+    ``raw_lines`` (every message text) and ``quarantine`` (malformed messages
+    with the reason), both read through an :class:`UpsertSink` keyed by message id.  ``index_writer`` additionally receives each
     batch of documents, e.g. a :class:`~tidepool.sinks.BulkIndexWriter`.
     """
     marker = EndOfInput(f"{folder}/end", _READING_SCHEMA, "arrival")
     sink = UpsertSink(f"{folder}/documents", ["id"])
     plan = session_documents_plan(messages, marker.stream(spark), lateness=lateness)
-    side_queries = []
-    if tap:
-        side_queries.append(raw_lines_plan(messages, lateness).writeStream.format("parquet")
-                            .option("path", f"{folder}/raw_lines")
-                            .option("checkpointLocation", f"{folder}/checkpoint/raw_lines")
-                            .trigger(availableNow=True).start())
-    if quarantine:
-        side_queries.append(malformed_readings(messages).writeStream.format("parquet")
-                            .option("path", f"{folder}/quarantine")
-                            .option("checkpointLocation", f"{folder}/checkpoint/quarantine")
-                            .trigger(availableNow=True).start())
-    # The side outputs run concurrently with the session query, each with its own checkpoint.
+    side = None
+    if tap or quarantine:  # one read for both, concurrent with the session query
+        side = messages.writeStream.foreachBatch(_split_messages(folder, tap, quarantine)) \
+            .option("checkpointLocation", f"{folder}/checkpoint/messages").trigger(availableNow=True).start()
     try:
         run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
     finally:
-        for query in side_queries:
-            query.awaitTermination()
+        if side is not None:
+            side.awaitTermination()
     if end_of_input:
         marker.mark(spark)
         run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
