@@ -119,7 +119,8 @@ def _rare_shared_shingles(sets: DataFrame, similarity: int) -> DataFrame:
 
     Order every set from its rarest shingle on.  Two sets that are similar enough
     share one among their first n - ceil(similarity * n) + 1, so text that many
-    documents have in common makes no candidates where the rest differs.
+    documents have in common makes no candidates where the rest differs.  ``rest``
+    counts the set's shingles from this one on that any other set has.
     """
     each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counts = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -128,8 +129,9 @@ def _rare_shared_shingles(sets: DataFrame, similarity: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("known")) \
         .select("doc_id", "n", F.expr("slice(known, 1, greatest(0, "
                                       f"cast(floor(n * {100 - similarity} / 100) as int) + 1 - (n - size(known))))")
-                .alias("known")) \
-        .select("doc_id", "n", F.explode("known.shingle").alias("shingle"))
+                .alias("first"), F.size("known").alias("known")) \
+        .select("doc_id", "n", "known", F.posexplode("first.shingle").alias("at", "shingle")) \
+        .select("doc_id", "n", (F.col("known") - F.col("at")).alias("rest"), "shingle")
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -146,12 +148,15 @@ def _ends(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("src", "dst")).alias("id"))
 
 
-def _link_rest(sets: DataFrame, links: DataFrame, labels: DataFrame, similarity: int, pivots: int = 64) -> DataFrame:
+def _link_rest(sets: DataFrame, links: DataFrame, labels: DataFrame, similarity: int, pivots: int = 4) -> DataFrame:
     """``links`` and those that still connect different components within ``sets``.
 
     Documents meet in buckets, one per rare shingle.  Every bucket that holds more
     than one component compares its first ``pivots`` members with its members in
-    other components and lets those pivots go; their number grows each time.  The
+    other components and lets those pivots go; their number grows each time.  Those
+    with the fewest shingles of their own come first, as they link most others.  A
+    pair is taken up at the first shingle that it shares, so it is left out where
+    the shingles from there on are too few for the similarity.  The
     loop ends when no bucket is left with two components, so no link between
     components is missed and a group of n copies costs about n comparisons.
     """
@@ -161,16 +166,18 @@ def _link_rest(sets: DataFrame, links: DataFrame, labels: DataFrame, similarity:
             .withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
         mixed = labelled.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
             .where("lo < hi").select("shingle")
-        place = F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id"))
+        place = F.row_number().over(Window.partitionBy("shingle").orderBy(F.col("n") - F.col("rest"), "doc_id"))
         members = labelled.join(mixed, "shingle").withColumn("place", place).checkpoint()
         first = members.where(F.col("place") <= pivots).select(
-            "shingle", F.col("doc_id").alias("dst"), F.col("component").alias("of"), F.col("n").alias("m"))
+            "shingle", F.col("doc_id").alias("dst"), F.col("component").alias("of"), F.col("n").alias("m"),
+            F.col("rest").alias("others"))
         pairs = members.join(first, "shingle").where("component <> of AND doc_id <> dst") \
             .where(f"100 * least(n, m) >= {similarity} * greatest(n, m)") \
+            .where(f"{100 + similarity} * least(rest, others) >= {similarity} * (n + m)") \
             .select(F.greatest("doc_id", "dst").alias("src"), F.least("doc_id", "dst").alias("dst")).distinct()
         found = _compare(pairs, sets, similarity).where("linked").select("src", "dst").checkpoint()
         links = links.union(found)
-        buckets = members.where(F.col("place") > pivots).select("doc_id", "n", "shingle")
+        buckets = members.where(F.col("place") > pivots).select("doc_id", "n", "rest", "shingle")
         if buckets.isEmpty():
             return links
         if not found.isEmpty():
