@@ -148,7 +148,7 @@ def _ends(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array("src", "dst")).alias("id"))
 
 
-def _link_rest(sets: DataFrame, links: DataFrame, labels: DataFrame, similarity: int, pivots: int = 4) -> DataFrame:
+def _link_rest(sets: DataFrame, links: DataFrame, labels: DataFrame, similarity: int, pivots: int = 16) -> DataFrame:
     """``links`` and those that still connect different components within ``sets``.
 
     Documents meet in buckets, one per rare shingle.  Every bucket that holds more
@@ -182,7 +182,7 @@ def _link_rest(sets: DataFrame, links: DataFrame, labels: DataFrame, similarity:
             return links
         if not found.isEmpty():
             labels = connected_components(_ends(links), links)
-        pivots *= 8
+        pivots *= 128
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
