@@ -167,6 +167,20 @@ def test_toxicity_on_held_out_texts(spark, sf001):
     assert toxicity.score_toxicity(docs, none).where("score <> 0").isEmpty()
 
 
+def test_toxicity_features_come_from_the_text_alone():
+    names = toxicity.np.sort(toxicity._word_table(pa.array(["fool awful"]))[0])
+    run = toxicity._features((names, toxicity.np.array([2.0, 3.0])))
+
+    def features(texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["doc_id", "text"])
+        return [row for block in run([batch]) for row in block.column(1).to_pylist()]
+
+    texts = ["you awful fool", "fool", "you", None, "fool a b c you", "awful a b you x1", "y", ""]
+    alone = [features([t])[0] for t in texts]
+    assert [row[4] for row in alone] == pytest.approx([2 / 3, 0, 0, 0, 0, 1 / 5, 0, 0])
+    assert features(texts) == [pytest.approx(row) for row in alone]
+
+
 def test_operators_on_empty_tables(docs):
     empty = docs.limit(0)
     assert suffix_dedup.remove_repeated_passages(empty).isEmpty() and block_dedup.keep_new_words(empty).isEmpty()

@@ -70,10 +70,15 @@ def _features(lexicon: tuple[np.ndarray, np.ndarray]):
             slot = np.minimum(np.searchsorted(names, words), max(len(names) - 1, 0))
             weight = np.where(names[slot] == words, weights[slot], 0) if len(names) else np.zeros(len(words))
             hit = weight > 0
-            addressed = np.convolve(np.isin(words, second_person), np.ones(7), "same") > 0.5 if len(words) else hit
+            # A word is addressed if its own text has a second person at most three words away.
+            place, counts = np.arange(len(words)), np.diff(first)
+            met = np.append(0, np.cumsum(np.isin(words, second_person)))
+            addressed = met[np.minimum(place + 4, np.repeat(first[1:], counts))] > met[np.maximum(place - 3, np.repeat(first[:-1], counts))]
             letter, disguise = _LETTER[data], _DISGUISE[data]
             disguised = np.zeros(len(data), bool)
             disguised[1:-1] = disguise[1:-1] & letter[:-2] & letter[2:]
+            filled = np.diff(offsets) > 0
+            disguised[offsets[:-1][filled]] = disguised[offsets[1:][filled] - 1] = False
             n_words, n_bytes = np.maximum(np.diff(first), 1), np.maximum(np.diff(offsets), 1)
             hits = per_text(hit, first)
             table = np.stack([
