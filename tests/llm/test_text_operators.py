@@ -140,6 +140,20 @@ def test_license_notice_and_phrase(spark):
     assert (got[3].n_words, got[3].n_base, got[3].score) == (0, 0, 0.0)
 
 
+def test_license_notices_across_lines_and_by_name(spark):
+    texts = {
+        "/* Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that */": "bsd",
+        "Code released\nunder the\nMIT licence": "mit",
+        "Released under the Apache License": "apache",
+        "Licensed under CC BY 4.0": "",
+        "Released under the BSD License": "",
+        "This work is licensed under the Mozilla Public License": "",
+        "released " + "on and on " * 9 + "under the clock of the MIT " + "on and on " * 9 + "license": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.find_licenses(rows).collect()} == dict(enumerate(texts.values()))
+
+
 def test_fingerprints_of_small_texts_are_exact(spark):
     a, b = "a b c d e f g h", "a b c d e f g x"
     row = spark.createDataFrame([(a, b)], "a string, b string").select(fingerprints.sketch(F.col("a")).alias("a"), fingerprints.sketch(F.col("b")).alias("b")) \

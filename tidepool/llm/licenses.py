@@ -1,9 +1,10 @@
 """Find licence notices: exact phrases, and text blocks that contain a known notice.
 
-A block is a line of text.  It matches a template if it has at least ``CONTAINMENT``
-of the template's distinct words.  The search is a set-similarity join: template words
+A block is a run of words a little longer than the template, wherever lines end.  It
+matches if it has at least ``CONTAINMENT`` of the template's distinct words, and all
+of those that name the licence.  The search is a set-similarity join: template words
 are ordered from the rarest in the collection on, so a matching block has one of the
-first few of them, and only blocks with such a word are compared at all.
+first few of them, and only blocks around such a word are compared at all.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from tidepool.sources.tables import read_table
 CONTAINMENT = 0.8
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# "Released under the ... License" says nothing without the name.
+NAMES = frozenset("apache attribution bsd cc commons creative gnu mit mozilla nc".split())
+
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
 # Opening words of common licence notices.
@@ -54,33 +58,46 @@ def _phrase_starts(words: Column, phrase: str) -> Column:
 
 
 def _template_matches(docs: DataFrame, templates: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """``row_key, label, share`` of every line that holds enough of a template's words."""
+    """``row_key, label, share`` of every block that holds enough of a template's words."""
     spark = docs.sparkSession
-    sets = [(label, sorted(set(re.split(NOT_WORD, text.lower())) - {""})) for label, text in templates]
-    vocabulary = sorted({word for _, words in sets for word in words})
+    notices = [(label, [word for word in re.split(NOT_WORD, text.lower()) if word]) for label, text in templates]
+    vocabulary = sorted({word for _, words in notices for word in words})
     known = F.array_intersect(words_of(F.col("text")), F.lit(vocabulary))
     # At most one count per template word reaches the driver.
     counts = dict(docs.select(F.explode(known).alias("word")).groupBy("word").count().collect())
     rank = {word: i for i, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
 
-    rows, rare = [], set()
-    for label, words in sets:
-        words = sorted(words, key=rank.__getitem__)
+    rows, rare, reach = [], set(), 0
+    for label, notice in notices:
+        # Room for as many other words as may be missing.
+        width = -int(-len(notice) // threshold)
+        reach = max(reach, width - 1)
+        words = sorted(set(notice), key=rank.__getitem__)
         need = -int(-threshold * len(words) // 1)
-        for place, word in enumerate(words[:len(words) - need + 1]):
+        names = [word for word in words if word in NAMES]
+        for word in names[:1] or words[:len(words) - need + 1]:
             rare.add(word)
-            rows.append((rank[word], label, place, need, [rank[w] for w in words]))
-    prefixes = spark.createDataFrame(rows, "first int, label string, place int, need int, words array<int>")
+            rows.append((rank[word], label, need, width, [rank[w] for w in names], [rank[w] for w in words]))
+    prefixes = spark.createDataFrame(rows, "first int, label string, need int, width int, names array<int>, words array<int>")
 
     ranks = F.create_map(*(x for word, i in rank.items() for x in (F.lit(word), F.lit(i))))
-    # A quick look for the rare words as plain text spares most texts the cut into lines.
-    lines = docs.where(F.lower("text").rlike("|".join(sorted(rare)))).select("row_key", F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.where(F.lower("text").rlike("|".join(sorted(rare)))).select("row_key", known.alias("known")) \
-        .select("row_key", F.sort_array(F.transform("known", lambda w: ranks[w])).alias("held"))
-    pairs = lines.select("row_key", "held", F.posexplode("held").alias("at", "first")).join(F.broadcast(prefixes), "first")
-    common = F.size(F.array_intersect("held", "words"))
-    # From this word on, neither side has enough words left unless both bounds hold.
-    return pairs.where("size(held) >= need AND least(size(words) - place, size(held) - at) >= need - place") \
+
+    def around(words: Column) -> Column:
+        """Ranks of the words near each rare word, and its place among them, from 1."""
+        def near(word: Column, i: Column) -> Column:
+            start = F.greatest(i + 1 - reach, F.lit(1))
+            held = F.transform(F.slice(words, start, F.lit(2 * reach + 1)), lambda w: ranks[w])
+            return F.when(word.isin(sorted(rare)), F.struct(ranks[word].alias("first"), (i + 2 - start).alias("at"), held.alias("held")))
+        return F.array_compact(F.transform(words, near))
+
+    # A quick look for the rare words spares most texts the cut into words.
+    edge = NOT_WORD.removesuffix("+")
+    pairs = docs.where(F.lower("text").rlike(f"(?:^|{edge})(?:{'|'.join(sorted(rare))})(?:$|{edge})")) \
+        .select("row_key", F.inline(bound(words_of(F.col("text")), around))).join(F.broadcast(prefixes), "first")
+    common = F.expr("""array_max(transform(
+        transform(sequence(greatest(1, at - width + 1), at), start -> slice(held, start, width)),
+        block -> if(size(array_except(names, block)) = 0, size(array_intersect(block, words)), 0)))""")
+    return pairs.where("size(array_except(names, held)) = 0 AND size(array_intersect(held, words)) >= need") \
         .withColumn("common", common).where("common >= need") \
         .select("row_key", "label", (F.col("common") / F.size("words")).alias("share"))
 
@@ -91,7 +108,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     ``n_base`` counts the places of the phrases in ``PHRASES``; ``first_word`` and
     ``last_word`` are their smallest and largest start, or null.  ``labels`` joins the
     labels of phrases and templates.  ``score`` is 1 with a phrase, else the largest
-    share of a template found in a line, else 0.  A null text has no words.
+    share of a template found in a block, else 0.  A null text has no words.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     none = F.array().cast("array<array<bigint>>")
