@@ -107,6 +107,13 @@ def test_near_duplicate_groups_match_all_pairs(docs, rows):
     assert got == component
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (1, a), (2, a + " more"), (3, b), (3, a + " end"), (4, c), (None, c), (5, None)]
+    kept = near_dedup.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, a), (3, b), (4, c), (5, None)]
+
+
 def test_tokens_match_tiktoken_and_decode(docs, rows):
     tokens = bpe.read_ranks(bpe.default_ranks())
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})

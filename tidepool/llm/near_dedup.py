@@ -225,9 +225,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 75) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that nearly repeat one with a smaller id."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The documents without those that nearly repeat one with a smaller id.
+
+    Rows that repeat both an id and its text count as one.  Different texts of one id are
+    different documents, and texts without an id come after all others.
+    """
+    keyed = docs.withColumn("row_key", F.col("doc_id"))
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        # Ids don't tell these rows apart; numbers in the same order do.
+        checkpoint_root(docs.sparkSession)
+        keyed = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")) \
+            .withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+    dropped = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")) \
+        .where("NOT kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
