@@ -20,3 +20,10 @@ def test_nearest_vectors_match_brute_force(spark):
         best = [i for i in np.lexsort([np.arange(600), -near]) if i != query][:5]
         assert [got[query, rank] for rank in range(1, 6)] == best
     assert len(got) == 60
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(12)]
+    vectors = spark.createDataFrame(rows + [rows[1]] * 7, "vec_id long, embedding array<float>").coalesce(1)
+    got = nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]

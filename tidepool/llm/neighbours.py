@@ -100,7 +100,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors of each query.
 
     Both frames have ``vec_id`` and ``embedding``.  Ties go to the smaller id, and
-    rows with the query's own id are no candidates.  Rows take no part if their id
+    rows with the query's own id are no candidates.  Rows that repeat an id and its
+    vector count as one.  Rows take no part if their id
     or vector is null, or the vector is empty, zero or holds null or non-finite
     components; vectors are compared with those of as many dimensions.  Every query
     block meets every block of vectors, so work grows with the product of both.
@@ -108,7 +109,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     checkpoint_root(vectors.sparkSession)
     ensure_on_executors(vectors.sparkSession)
     schema = "size int, ids binary, vectors binary, codes binary, own binary"
-    index = vectors.select("vec_id", "embedding").mapInArrow(_blocks(BLOCK_VECTORS, True), schema).checkpoint()
+    # A block keeps only its best k rows, so none may be there twice.
+    index = vectors.select("vec_id", "embedding").distinct().mapInArrow(_blocks(BLOCK_VECTORS, True), schema).checkpoint()
     asked = queries.select("vec_id", "embedding").mapInArrow(_blocks(QUERY_BLOCK, False), schema) \
         .select(F.col("size").alias("query_size"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")).checkpoint()
     found = index.crossJoin(asked).where("size = query_size").drop("query_size") \
