@@ -172,9 +172,9 @@ def test_fingerprints_of_small_texts_are_exact(spark):
 def test_language_spans_of_mixed_text(spark):
     texts = [(i, *x) for i, x in enumerate([("the cat and the dog went home", "en"), ("der hund und die katze gehen heim", "de")] * 20)]
     model = languages.learn_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
-    asked = spark.createDataFrame([(1, "the dog and the cat went the dog home und die katze"), (2, "12 !"), (3, None)], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "the dog and the cat went the dog home und die katze"), (2, "12 !"), (3, None), (4, "— " * 100)], "doc_id long, text string")
     got = {r.doc_id: r for r in languages.label_languages(asked, model).collect()}
-    assert got[1].lang_pred == "en" and {got[2].lang_pred, got[3].lang_pred} == {"und"}
+    assert got[1].lang_pred == "en" and {got[i].lang_pred for i in (2, 3, 4)} == {"und"}
     assert [s.lang for s in got[1].spans] == ["en", "de"]
 
 

@@ -137,7 +137,7 @@ def label_languages(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndar
             labels = best_path(np.concatenate(scores), first) if scores else np.zeros(len(sizes), np.int64)
             rows = []
             for a, b, text in zip(first.tolist(), first[1:].tolist(), large.column(1)):
-                if a == b or not scores or sizes[a:b].sum() < 200 and not any(map(str.isalpha, text.as_py())):
+                if a == b or not scores or not any(map(str.isalpha, text.as_py())):
                     rows.append((UNKNOWN, 0.0, []))
                     continue
                 share = np.bincount(labels[a:b], sizes[a:b], len(langs))
