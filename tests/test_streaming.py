@@ -1,7 +1,7 @@
 """Stream forms equal table forms, over many micro-batches of the odd tables.
 
-Tables are staged chunk by chunk in arrival order and read one file per
-micro-batch, so pairs, windows and sessions span batch boundaries; the job is
+Tables are staged chunk by chunk in arrival order, several files each, and read one
+chunk per micro-batch, so pairs, windows and sessions span batch boundaries; the job is
 run once per chunk from its checkpoint, i.e. stopped and resumed each time.
 """
 
@@ -33,11 +33,11 @@ def rows_of(df, columns):
 
 
 def replay(spark, staged, folder, run_once):
-    staged = staged.checkpoint()
+    staged = staged.repartition(3).checkpoint()
     schema = staged.drop("_chunk").schema
     for chunk in range(CHUNKS):
         write_chunk(staged, f"{folder}/input", chunk)
-        run_once(folder_stream(spark, f"{folder}/input", schema, max_files_per_trigger=1),
+        run_once(folder_stream(spark, f"{folder}/input", schema),
                  chunk == CHUNKS - 1)
 
 
@@ -48,6 +48,12 @@ def time_chunks(df, column):
     return df.withColumn("_chunk", chunk_by_range(us, F.lit(low), F.lit(high), CHUNKS))
 
 
+def test_every_partition_writes_its_part_of_a_chunk(spark):
+    folder = run_folder(spark, "t-chunk")
+    write_chunk(spark.range(0, 100, 1, 4).withColumn("_chunk", F.lit(0)), folder, 0)
+    assert spark.read.parquet(folder).select(F.input_file_name()).distinct().count() == 4
+
+
 def test_word_counts_over_batches(spark, odd):
     folder = run_folder(spark, "t-words")
     holder = {}

@@ -1,9 +1,9 @@
 """Replaying a landed table as a stream, in its own order.
 
 A backfill (or a check that a stream job equals its table form) writes the
-table into a folder in ordered chunks, one write per chunk, so the file
-stream source -- which takes files oldest first -- delivers the chunks in
-order, one or more per micro-batch.
+table into a folder in ordered chunks, one write per chunk, and runs the job
+after each: a run without a limit on files takes all new ones as one
+micro-batch, so the chunks arrive in order however many files they have.
 """
 
 from __future__ import annotations
@@ -34,5 +34,5 @@ def offset_chunks(df: DataFrame, keys: list[str], offset: str, chunks: int) -> D
 
 def write_chunk(df: DataFrame, folder: str, chunk: int) -> None:
     """Append chunk ``chunk`` of a frame with a ``_chunk`` column to ``folder`` as new files."""
-    df.where(F.col("_chunk") == chunk).drop("_chunk").coalesce(1) \
+    df.where(F.col("_chunk") == chunk).drop("_chunk") \
         .write.mode("append").parquet(folder)
