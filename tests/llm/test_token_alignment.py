@@ -18,7 +18,7 @@ VOCABULARY, MODEL = (os.path.join(FOLDER, name) for name in ("byte_bpe_50k.json"
 
 TEXTS = [None, "", " ", "  ", "a", "The quick brown fox doesn't jump.", "naïve Übermaß 中文字 🙂🙂", "tabs\tand\n\nlines \n x",
          "a <|endoftext|> b </s> <s>", "mark ▁ inside", "ﬁne ½   non breaking", "\u0000 null", "x" * 3000,
-         "1234567890 " * 40, " leading and trailing  ", "\u0085next line\x1c\x1f", "The quick brown fox doesn't jump."]
+         "1234567890 " * 40, " leading and trailing  ", "one trailing ", "a\n  b \u2003 c\x1c  d!\x1c  e", "\u0085next line\x1c\x1f", "The quick brown fox doesn't jump."]
 
 
 def plain_tokens(text, first, second):
@@ -82,10 +82,11 @@ def test_alignment_matches_all_token_pairs(spark, texts):
 
 def test_long_stretches_and_irregular_groups():
     ends = list(range(1, 1000))
-    assert ta.align(ends, ends) == ([(0, 999, 0, 999, True)], list(range(999)), list(range(999)))
-    groups, left, right = ta.align([1, 3, 6, 7], [1, 4, 5, 6, 7])
-    assert groups == [(0, 1, 0, 1, True), (1, 3, 1, 4, False), (3, 4, 4, 5, True)]
-    assert list(zip(left, right)) == [(0, 0), (1, 1), (2, 1), (2, 2), (2, 3), (3, 4)]
+    assert ta.irregular_groups(ends, ends) == []
+    assert ta.irregular_groups([*ends, 1002], [*ends, 1001, 1002]) == [(999, 1000, 999, 1001)]
+    first, second = [1, 3, 6, 7], [1, 4, 5, 6, 7]
+    assert ta.irregular_groups(first, second) == [(1, 3, 1, 4)]
+    assert list(zip(*ta.links(ta.np.array(first), ta.np.array(second)))) == [(0, 0), (1, 1), (2, 1), (2, 2), (2, 3), (3, 4)]
 
 
 def test_empty_table_and_repeated_rows(spark):

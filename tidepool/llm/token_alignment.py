@@ -33,6 +33,7 @@ from tidepool.session import ensure_on_executors, run_folder
 from tidepool.sources.tables import read_table
 
 PART_BYTES = 8 << 20
+KNOWN_PAIRS = 500_000
 SPACE_MARK = "▁"
 ALIGNED = ("part long, doc_id long, n_a long, n_b long, n_groups long, n_links long, "
            "groups_sha256 string, pairs array<long>")
@@ -48,6 +49,20 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class PairNames(dict):
+    """``first|second`` in decimal for pairs of ids, as far as they have come up."""
+
+    def __init__(self, second_size: int) -> None:
+        self.second_size = second_size
+
+    def __missing__(self, pair: int) -> str:
+        if len(self) >= KNOWN_PAIRS:
+            self.clear()
+        first, second = divmod(pair, self.second_size)
+        name = self[pair] = f"{first}|{second}"
+        return name
+
+
 class TokenizerPair:
     """A byte-level BPE vocabulary (first) and a sentence-piece model (second)."""
 
@@ -67,7 +82,7 @@ class TokenizerPair:
                              for i, piece in enumerate(pieces)]
         self.first_sizes, self.second_sizes = (
             np.array([len(token) for token in tokens]) for tokens in (self.first_bytes, self.second_bytes))
-        self.names = [str(i) for i in range(max(len(self.first_bytes), len(self.second_bytes)))]
+        self.names = PairNames(len(self.second_bytes))
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids of both tokenizers, or two empty lists where they don't cover the same bytes."""
@@ -81,45 +96,45 @@ class TokenizerPair:
             yield (first, second) if b"".join(map(self.first_bytes.__getitem__, first)) == whole else ([], [])
 
 
-def align(first: list[int], second: list[int]) -> tuple[list[tuple[int, int, int, int, bool]], list[int], list[int]]:
-    """Groups and links of two token lists, given by the bytes at which their tokens end.
+def irregular_groups(first: list[int], second: list[int]) -> list[tuple[int, int, int, int]]:
+    """Groups of tokens that don't pair off one to one, from the bytes at which tokens end.
 
-    A group is (start, stop) in the first list, (start, stop) in the second and whether
-    its tokens pair off one to one; such a stretch is one entry for many groups.  Links
-    come as two lists of indexes with an entry for each pair of tokens that share a byte.
+    A group is (start, stop) in the first list and (start, stop) in the second.
     """
-    groups, left, right = [], [], []
-    i = j = 0
-    while i < len(first):
-        a, b = i, j
-        paired = first[i] == second[j]
-        if paired:
+    groups = []
+    i, j, n = 0, 0, len(first)
+    while i < n:
+        if first[i] == second[j]:
             step = 1
-            while i < len(first) and first[i:i + step] == second[j:j + step]:
+            while i < n and first[i:i + step] == second[j:j + step]:
                 i, j, step = i + step, j + step, 2 * step
             while step > 1:
                 step //= 2
                 if first[i:i + step] == second[j:j + step]:
                     i, j = i + step, j + step
-            i, j = min(i, len(first)), min(j, len(second))
-            left.extend(range(a, i))
-            right.extend(range(b, j))
-        else:
-            end, other = first[i], second[j]
-            left.append(i)
-            right.append(j)
-            while end != other:
-                if end < other:
-                    i += 1
-                    end = first[i]
-                else:
-                    j += 1
-                    other = second[j]
-                left.append(i)
-                right.append(j)
-            i, j = i + 1, j + 1
-        groups.append((a, i, b, j, paired))
-    return groups, left, right
+            if i >= n:
+                break
+        a, b, end, other = i, j, first[i], second[j]
+        while end != other:
+            if end < other:
+                i += 1
+                end = first[i]
+            else:
+                j += 1
+                other = second[j]
+        i, j = i + 1, j + 1
+        groups.append((a, i, b, j))
+    return groups
+
+
+def links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of tokens that share a byte, from the bytes at which tokens end.
+
+    Between two neighbouring ends of either kind lie the bytes that one pair shares.
+    """
+    ends = np.sort(np.concatenate([first, second]), kind="stable")
+    ends = ends[np.append(True, ends[1:] != ends[:-1])]
+    return np.searchsorted(first, ends), np.searchsorted(second, ends)
 
 
 @lru_cache(1)
@@ -133,17 +148,20 @@ def _describe(pair: TokenizerPair, first: list[int], second: list[int]) -> tuple
     if not first:
         return 0, 0, 0, 0, "", np.zeros(0, np.int64)
     a, b = np.array(first), np.array(second)
-    groups, left, right = align(np.cumsum(pair.first_sizes[a]).tolist(), np.cumsum(pair.second_sizes[b]).tolist())
-    names = list(map(pair.names.__getitem__, first))
-    others = list(map(pair.names.__getitem__, second))
-    said = []
-    for start, stop, begin, end, paired in groups:
-        if paired:
-            said.extend(map("|".join, zip(names[start:stop], others[begin:end])))
-        else:
-            said.append(f"{','.join(names[start:stop])}|{','.join(others[begin:end])}")
-    return (len(first), len(second), len(said), len(left), hashlib.sha256(";".join(said).encode()).hexdigest(),
-            a[left] * len(pair.second_bytes) + b[right])
+    ends, others = np.cumsum(pair.first_sizes[a]), np.cumsum(pair.second_sizes[b])
+    left, right = links(ends, others)
+    pairs = a[left] * len(pair.second_bytes) + b[right]
+    names = list(map(pair.names.__getitem__, pairs.tolist()))
+    said, done, link = [], 0, 0
+    for start, stop, begin, end in irregular_groups(ends.tolist(), others.tolist()):
+        said += names[link:link + start - done]
+        said.append(f"{','.join(map(str, first[start:stop]))}|{','.join(map(str, second[begin:end]))}")
+        # A group has one link fewer than tokens of both kinds.
+        link += start - done + (stop - start) + (end - begin) - 1
+        done = stop
+    said += names[link:]
+    digest = hashlib.sha256(";".join(said).encode()).hexdigest()
+    return len(first), len(second), len(said), len(pairs), digest, pairs
 
 
 def _read(path: str) -> bytes:
@@ -170,9 +188,9 @@ def align_texts(docs: DataFrame, vocabulary_path: str, model_path: str) -> DataF
         part, size = TaskContext.get().partitionId() << 32, 0
         for block in ta.text_blocks(batches):
             rows = [_describe(pair, *ids) for ids in pair.encode(block.column(1).to_pylist())]
-            *counts, digests, links = zip(*rows)
-            offsets = np.append(0, np.cumsum([len(x) for x in links])).astype(np.int32)
-            pairs = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(links)))
+            *counts, digests, found = zip(*rows)
+            offsets = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
+            pairs = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(rows), part)), block.column(0), *(pa.array(c, pa.int64()) for c in counts),
                  pa.array(digests, pa.string()), pairs],
