@@ -61,6 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that nothing reads any more.
+
+    Spark deletes them once its driver collects garbage, which can be long after a large
+    job; call this after a checkpoint that makes large shuffles superfluous.
+    """
+    spark._jvm.System.gc()
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tidepool/{purpose}-{uuid.uuid4().hex[:12]}"
