@@ -79,6 +79,15 @@ def test_cut_documents_keep_rows_and_columns(docs):
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+def test_texts_that_share_an_id_keep_what_only_they_have(spark):
+    rng = random.Random(9)
+    own = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(4)]
+    rows = [(1, own[0], 7), (2, own[1] + own[0], 7), (2, own[2], 7), (2, own[2], 7), (None, own[0], 7), (3, own[3] + own[2][:150], 7)]
+    cut = suffix_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, text_key int"))
+    want = [(1, own[0], 7), (2, own[1], 7), (2, own[2], 7), (2, own[2], 7), (3, own[3], 7), (None, own[0], 7)]
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted(want, key=str)
+
+
 def test_repeated_words_match_plain_search(docs, rows):
     got = {r.doc_id: r for r in block_dedup.keep_new_words(docs).collect()}
     seen = {}

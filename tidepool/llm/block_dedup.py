@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import text_arrays as ta
+from tidepool.llm.columns import with_text_key
 from tidepool.llm.shared_windows import Segments, WindowRule, attach_spans, covered, repeated_spans
 from tidepool.sources.tables import read_table
 
@@ -89,10 +90,12 @@ def keep_new_words(docs: DataFrame, window: int = 50) -> DataFrame:
     """Each document's id, word counts, kept words (null if all are kept) and their digest.
 
     Every row stays.  A null text has no words.  Rows with a null id take no
-    part in the comparison; rows that repeat an id and its text keep the same words.
+    part in the comparison; rows that repeat an id and its text keep the same words, and
+    different texts of one id are different documents.
     """
-    docs = docs.select("doc_id", "text")
-    return attach_spans(docs, repeated_word_spans(docs, window)).select(
+    docs = with_text_key(docs.select("doc_id", "text"), "text_key")
+    spans = repeated_word_spans(docs.select(F.col("text_key").alias("doc_id"), "text"), window)
+    return attach_spans(docs, spans, "text_key").select(
         "d.doc_id", F.arrow_udf(_keep_words, KEPT)("d.text", "s.spans").alias("r")).select("doc_id", "r.*")
 
 

@@ -32,7 +32,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # there.  Left out are the lead bytes under which UTF-8 has white space.
 VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *(b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2, 0xE3))])
 
-KNOWN_PIECES = 1_000_000
+# What a worker keeps of words it has met; beyond that it starts anew.
+KNOWN_BYTES = 24 << 20
 BLOCK_BYTES = 8 << 20
 
 
@@ -143,12 +144,10 @@ class ByteBpe:
         cut[:-2] = (data[:-1] == 32) & VISIBLE[data[1:]]
         cut[offsets] = True
         edges = np.flatnonzero(cut)
-        names, first, piece = np.unique(ta.span_hash(ta.prefix_hash(ta.BYTE_VALUES[data]), edges[:-1], edges[1:]),
-                                        return_index=True, return_inverse=True)
-        new = np.flatnonzero(~np.isin(names, self.names))
-        if len(new) + len(self.names) > KNOWN_PIECES:
+        names, first, piece = np.unique(ta.piece_hashes(data, edges), return_index=True, return_inverse=True)
+        if sum(known.nbytes for known in (self.names, self.begins, self.sizes, self.ids)) > KNOWN_BYTES:
             self._forget()
-            new = np.arange(len(names))
+        new = np.flatnonzero(~np.isin(names, self.names))
         if len(new):
             raw = data.tobytes()
             packed = self._ids_of([raw[a:b].decode() for a, b in

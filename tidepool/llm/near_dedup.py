@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm import text_arrays as ta
+from tidepool.llm.columns import free_name
 from tidepool.operators.components import connected_components
 from tidepool.session import checkpoint_root, ensure_on_executors
 from tidepool.sources.tables import read_table
@@ -230,15 +231,16 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows that repeat both an id and its text count as one.  Different texts of one id are
     different documents, and texts without an id come after all others.
     """
-    keyed = docs.withColumn("row_key", F.col("doc_id"))
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.col("doc_id"))
     if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
         # Ids don't tell these rows apart; numbers in the same order do.
         checkpoint_root(docs.sparkSession)
         keyed = docs.dropDuplicates(["doc_id", "text"]).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")) \
-            .withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
-    dropped = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")) \
-        .where("NOT kept").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+            .withColumn(key, F.monotonically_increasing_id()).checkpoint()
+    dropped = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text")) \
+        .where("NOT kept").select(F.col("doc_id").alias(key))
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

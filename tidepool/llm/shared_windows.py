@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import text_arrays as ta
-from tidepool.session import checkpoint_root, ensure_on_executors
+from tidepool.session import checkpoint_root, ensure_on_executors, release_shuffles
 
 
 @dataclass(frozen=True)
@@ -141,7 +141,7 @@ def _window_rows(rule: WindowRule) -> Callable:
 
 
 def _match(rule: WindowRule, matcher: Callable[[Segments, WindowRule], np.ndarray],
-           block_bytes: int = 4 << 20) -> Callable:
+           block_bytes: int = 1 << 20) -> Callable:
     """Run ``matcher`` over blocks of complete anchors; the input is sorted by anchor."""
     unit = np.uint64 if rule.units == "words" else np.uint8
 
@@ -202,6 +202,7 @@ def repeated_spans(docs: DataFrame, rule: WindowRule,
     seen_again = "min(doc_id) < max(doc_id)" if rule.across_documents else "count(*) > 1"
     again = listed.groupBy("anchor").agg(F.expr(seen_again).alias("again")).where("again").select("anchor")
     shared = listed.join(again, "anchor").checkpoint()
+    release_shuffles(spark)  # the list of all segments is the largest thing on disk
 
     originals = shared.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("original"))
     variants = originals.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
@@ -235,19 +236,19 @@ def repeated_spans(docs: DataFrame, rule: WindowRule,
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
-def attach_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` as ``d`` with the column ``s.spans``, null where nothing repeats.
+def attach_spans(docs: DataFrame, spans: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` as ``d`` with the column ``s.spans``, null where nothing repeats; ``key`` is the id in ``spans``.
 
     Rows with an id are joined by themselves: where only ids and texts are asked for,
     Spark then shuffles the texts once for this join and the one that cut segments.
     """
     def joined(part: DataFrame, found: DataFrame) -> DataFrame:
-        return part.alias("d").join(found.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left") \
+        return part.alias("d").join(found.alias("s"), F.col(f"d.{key}") == F.col("s.doc_id"), "left") \
             .select(F.struct("d.*").alias("d"), F.struct("s.spans").alias("s"))
 
-    without_id = docs.where("doc_id IS NULL").select(
+    without_id = docs.where(F.col(key).isNull()).select(
         F.struct("*").alias("d"), F.struct(F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")).alias("s"))
-    return joined(docs.where("doc_id IS NOT NULL"), spans).union(without_id)
+    return joined(docs.where(F.col(key).isNotNull()), spans).union(without_id)
 
 
 def covered(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:

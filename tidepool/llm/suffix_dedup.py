@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.columns import free_name, with_text_key
 from tidepool.llm.shared_windows import Segments, WindowRule, attach_spans, covered, repeated_spans
 from tidepool.sources.tables import read_table
 
@@ -152,11 +153,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100) -> DataFrame:
 
     Every row stays, also one whose whole text repeats (its text is then empty).
     Null texts and rows with a null id stay as they are.  Rows that repeat an id
-    and its text are one document and keep the same bytes.  ``n_chars``, where
-    present, follows the new text.
+    and its text are one document and keep the same bytes; different texts of one id are
+    different documents.  ``n_chars``, where present, follows the new text.
     """
     cut = F.arrow_udf(_cut_text, "string")("d.text", "s.spans")
-    joined = attach_spans(docs, repeated_byte_spans(docs, window))
+    key = free_name(docs, "text_key")
+    keyed = with_text_key(docs, key)
+    joined = attach_spans(keyed, repeated_byte_spans(keyed.select(F.col(key).alias("doc_id"), "text"), window), key)
     kept = joined.select(*[(cut.alias("text") if c == "text" else F.col(f"d.`{c}`")) for c in docs.columns])
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 

@@ -20,18 +20,24 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_powers: list[np.ndarray] = []
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of the hash base and of its inverse modulo 2**64."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, BLOCK_BYTES + 1)
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[i] = np.multiply.accumulate(table)
-    return _powers[0], _powers[1]
+def _power_tables(n: int) -> list[np.ndarray]:
+    """Powers 0..n of the hash base and of its inverse modulo 2**64.
+
+    Tables for a block are kept; longer ones, for texts above that size, are not.
+    """
+    if n <= BLOCK_BYTES and _powers:
+        return _powers
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        table = np.full(max(n, BLOCK_BYTES) + 1, base, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    if n <= BLOCK_BYTES:
+        _powers.extend(tables)
+    return tables
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -93,16 +99,27 @@ def prefix_hash(values: np.ndarray) -> np.ndarray:
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of values[start:end] for each pair, equal for equal content."""
-    _, inverse = _power_tables(len(sums))
+    _, inverse = _power_tables(len(sums) - 1)
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def piece_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Hash of data[a:b] for each two neighbouring edges, hashing about a block at a time."""
+    hashes, at = np.zeros(len(edges) - 1, np.uint64), 0
+    while at < len(hashes):
+        end = max(at + 1, int(np.searchsorted(edges, edges[at] + BLOCK_BYTES, "right")) - 1)
+        part = edges[at:end + 1] - edges[at]
+        hashes[at:end] = span_hash(prefix_hash(BYTE_VALUES[data[edges[at]:edges[end]]]), part[:-1], part[1:])
+        at = end
+    return hashes
+
+
 def rolling_hash(sums: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` values, by its start."""
     n = len(sums) - width
     if n <= 0:
         return np.zeros(0, np.uint64)
-    _, inverse = _power_tables(len(sums))
+    _, inverse = _power_tables(len(sums) - 1)
     return mix((sums[width:] - sums[:n]) * inverse[:n])
 
 
