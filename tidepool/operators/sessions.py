@@ -24,6 +24,9 @@ def _bucket_of(ms: Column, bucket_ms: int) -> Column:
     return (floor_ms(ms, bucket_ms) / F.lit(bucket_ms)).cast("long")
 
 
+SESSION_ID = ["session_range", "session_no"]
+
+
 def sessionize(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Column,
                gap_ms: int, bucket_ms: int = 600_000,
                distinct_on: Sequence[str] | None = None) -> DataFrame:
@@ -39,6 +42,22 @@ def sessionize(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Colum
     copies are removed inside the session shuffle.  ``bucket_ms`` sets how
     finely a key's time line is split across tasks; results do not depend on it.
     """
+    parts = session_parts(df, keys, time_ms, value, gap_ms, bucket_ms, distinct_on)
+    return parts.groupBy(*keys, *SESSION_ID).agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+        F.sum("total").alias("total"), F.sum("n").alias("n")).drop(*SESSION_ID)
+
+
+def session_parts(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Column,
+                  gap_ms: int, bucket_ms: int = 600_000,
+                  distinct_on: Sequence[str] | None = None) -> DataFrame:
+    """The sessions of :func:`sessionize`, cut where a range of ``bucket_ms`` ends.
+
+    Columns are those of a session, and ``SESSION_ID``, which together with
+    ``keys`` tells to which session a part belongs.  As ranges are aligned to
+    the epoch, every part lies within one hour and one day if ``bucket_ms``
+    divides an hour.
+    """
     keys = list(keys)
     parts = [*keys, "_s_b"]
     d = df.select(*keys, *(distinct_on or []), time_ms.alias("_s_t"), value.alias("_s_v"))
@@ -80,12 +99,24 @@ def sessionize(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Colum
 
     joined = partials.join(per_bucket.select(*parts, "_s_cont", "_s_inherit"), parts)
     carried = (F.col("_s_sid") == 1) & F.col("_s_cont")
-    joined = joined.withColumn("_s_gb", F.when(carried, F.col("_s_inherit.b")).otherwise(F.col("_s_b"))) \
-        .withColumn("_s_gs", F.when(carried, F.col("_s_inherit.sid")).otherwise(F.col("_s_sid")))
-    return joined.groupBy(*keys, "_s_gb", "_s_gs").agg(
-        F.min("_s_first").alias("first_ms"), F.max("_s_last").alias("last_ms"),
-        F.sum("_s_total").alias("total"), F.sum("_s_n").alias("n"),
-    ).drop("_s_gb", "_s_gs")
+    return joined.select(
+        *keys, F.when(carried, F.col("_s_inherit.b")).otherwise(F.col("_s_b")).alias(SESSION_ID[0]),
+        F.when(carried, F.col("_s_inherit.sid")).otherwise(F.col("_s_sid")).alias(SESSION_ID[1]),
+        F.col("_s_first").alias("first_ms"), F.col("_s_last").alias("last_ms"),
+        F.col("_s_total").alias("total"), F.col("_s_n").alias("n"))
+
+
+def merge_sessions(sessions: DataFrame, keys: Sequence[str], gap_us: int) -> DataFrame:
+    """Join sessions of a key whose bounds lie within ``gap_us`` of each other.
+
+    Rows hold ``keys``, ``first_us``, ``last_us``, ``total`` and ``n``, and so does the
+    result.  Joining sessions of parts of the readings gives those of all of them.
+    """
+    reach = F.col("last_us") + F.lit(gap_us + 1)  # a step of exactly the gap still joins
+    return overlap_groups(sessions, keys, F.col("first_us"), reach, "_m_group", bucket_ms=3_600_000_000) \
+        .groupBy(*keys, "_m_group").agg(
+            F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+            F.sum("total").cast("decimal(30,0)").alias("total"), F.sum("n").cast("long").alias("n")).drop("_m_group")
 
 
 def overlap_groups(df: DataFrame, keys: Sequence[str], start_ms: Column, end_ms: Column,

@@ -16,15 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.render import tuple_text
+from tidepool.functions.render import tuple_text, valid_document_id
 from tidepool.functions.time import HOUR_MS, floor_ms, hour_start, interval_ms
 from tidepool.operators.components import connected_components
 from tidepool.operators.index import documents, id_rejects, upsert_index
+from tidepool.operators.occupancy import hourly_levels
 from tidepool.operators.rows import keep_rows
 from tidepool.operators.scan import bucketed_scan
-from tidepool.operators.sessions import overlap_groups, sessionize
+from tidepool.operators.sessions import SESSION_ID, overlap_groups, session_parts, sessionize
 from tidepool.sources.messages import (MESSAGE_ID, distinct_messages, malformed_readings,
-                                       message_text, readings)
+                                       message_text, parse_readings, readings)
 from tidepool.sources.tables import read_table
 
 # Defaults of the session-alert job: readings above 5, a 5 s gap, sessions of 2+.
@@ -186,6 +187,51 @@ def co_location_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("user_id"), F.col("component").alias("group_id"), "group_size")
 
 
+def location_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most users at once, since when, and the average, per location and hour.
+
+    A user is at a location from ``session_start`` up to ``session_end`` of an alert
+    session.  Hours in which nobody is there give no row.
+    """
+    sess = session_summaries(spark, tables_dir)
+    levels = hourly_levels(sess, ["location"], F.unix_micros("session_start"), F.unix_micros("session_end"))
+    return levels.select("location", F.timestamp_micros("hour_us").alias("hour"), "peak",
+                         F.timestamp_micros("peak_us").alias("peak_at"), F.col("average").alias("avg_users"))
+
+
+def reading_outcomes(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD,
+                     gap: str = SESSION_GAP, min_readings: int = MIN_READINGS) -> DataFrame:
+    """What became of every delivered message, counted per day of its own timestamp.
+
+    ``outcome`` is ``replay`` (a copy of a message that counts already), ``malformed``,
+    ``weak`` (not above ``threshold``), ``lone`` (its session has fewer than
+    ``min_readings``), ``id_too_long`` (the summary of its session can't be a document
+    id) or ``alert``.  The counts add up to the rows of the topic.
+    """
+    msgs = messages(spark, tables_dir).select(*MESSAGE_ID, "timestamp", "value")
+    day = F.to_date("timestamp").alias("day")
+    once = msgs.groupBy(*MESSAGE_ID).agg(F.first("timestamp").alias("timestamp"), F.first("value").alias("value"),
+                                         F.count(F.lit(1)).alias("copies"))
+    judged = parse_readings(once, message_text(F.col("value")))
+    verdict = F.when(F.col("reason").isNotNull(), "malformed").when(F.col("intensity") <= threshold, "weak")
+    found = F.array(F.struct(F.lit("replay").alias("outcome"), (F.col("copies") - 1).alias("messages")),
+                    F.struct(verdict.alias("outcome"), F.lit(1).cast("long").alias("messages")))
+    left_out = keep_rows(judged.select(day, F.inline(found)), F.col("outcome").isNotNull() & (F.col("messages") > 0))
+
+    gap_us = interval_ms(gap) * 1000
+    intense = keep_rows(readings(msgs), F.col("intensity") > threshold)
+    keys = ["user_id", "location", *SESSION_ID]
+    parts = session_parts(intense, keys[:2], F.unix_micros("arrival"), F.col("intensity"), gap_us,
+                          bucket_ms=interval_ms("10 minutes") * 1000, distinct_on=MESSAGE_ID)
+    text = summary_text(F.col("user_id"), F.col("location"), F.expr("_total div _n"), F.col("_n"))
+    outcome = F.when(F.col("_n") < min_readings, "lone").when(valid_document_id(text), "alert").otherwise("id_too_long")
+    sess = parts.groupBy(*keys).agg(F.sum("total").alias("_total"), F.sum("n").cast("long").alias("_n")) \
+        .select(*keys, outcome.alias("outcome"))
+    kept = parts.join(sess, keys).select(F.to_date(F.timestamp_micros("first_ms")).alias("day"), "outcome",
+                                         F.col("n").alias("messages"))
+    return left_out.union(kept).groupBy("day", "outcome").agg(F.sum("messages").cast("long").alias("messages"))
+
+
 # Upper bounds (ms) of the gap classes in the session gap profile; the last class is open.
 GAP_CLASSES_MS = [1_000, 5_000, 60_000, 3_600_000]
 
@@ -558,3 +604,48 @@ CO_LOCATION_GROUPS_SQL = _SESSIONS_SQL.replace("WITH m AS", "WITH RECURSIVE m AS
 ), groups AS (SELECT user_id, min(label) AS group_id FROM reach GROUP BY user_id)
 SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
 """
+
+LOCATION_OCCUPANCY_SQL = _SESSIONS_SQL + """
+, x AS (
+  SELECT location, first_us AS a, last_us + 5000000 AS b FROM sessions
+), hours AS (
+  SELECT DISTINCT location, unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS h FROM x
+), moments AS (
+  SELECT location, h, h * 3600000000 AS moment FROM hours UNION SELECT location, a // 3600000000, a FROM x
+), levels AS (
+  SELECT m.location, h, moment, count(*) AS level
+  FROM moments m JOIN x ON x.location = m.location AND a <= moment AND moment < b GROUP BY ALL
+), peaks AS (
+  SELECT location, h, max(level) AS peak, arg_max(moment, (level, -moment)) AS moment FROM levels GROUP BY ALL
+), spent AS (
+  SELECT hours.location, h, sum(least(b, (h + 1) * 3600000000) - greatest(a, h * 3600000000)) AS us
+  FROM hours JOIN x ON x.location = hours.location AND a < (h + 1) * 3600000000 AND b > h * 3600000000 GROUP BY ALL
+)
+SELECT location, to_timestamp(0) + to_microseconds(h * 3600000000) AS hour, peak,
+  to_timestamp(0) + to_microseconds(moment) AS peak_at, us / 3600000000.0 AS avg_users
+FROM peaks JOIN spent USING (location, h)
+"""
+
+READING_OUTCOMES_SQL = _DECODED_SQL + """
+, s AS (
+  SELECT user_id, location, epoch_us(arrival) AS us, intensity FROM decoded WHERE intensity > 5
+), g AS (
+  SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY user_id, location ORDER BY us) <= 5000000
+                 THEN 0 ELSE 1 END AS new_session FROM s
+), q AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY user_id, location ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM g
+), r AS (
+  SELECT *, count(*) OVER w AS n, CAST(sum(intensity) OVER w AS BIGINT) AS total
+  FROM q WINDOW w AS (PARTITION BY user_id, location, sid)
+), outcomes AS (
+  SELECT us, CASE WHEN n = 1 THEN 'lone'
+    WHEN octet_length(encode('(' || user_id || ',' || location || ',' || (total // n) || ',' || n || ')')) > 512 THEN 'id_too_long'
+    ELSE 'alert' END AS outcome FROM r
+  UNION ALL SELECT epoch_us(arrival), 'weak' FROM decoded WHERE intensity <= 5
+  UNION ALL SELECT epoch_us(arrival), 'malformed' FROM p
+  WHERE NOT coalesce(txt IS NOT NULL AND len(fl) >= 3 AND u IS NOT NULL AND i IS NOT NULL, false)
+  UNION ALL SELECT epoch_us("timestamp"), 'replay' FROM (
+    SELECT "timestamp", row_number() OVER (PARTITION BY topic, "partition", "offset") AS copy FROM reading_messages) WHERE copy > 1
+)
+SELECT CAST(to_timestamp(0) + to_microseconds(us) AS DATE) AS day, outcome, count(*) AS messages FROM outcomes GROUP BY ALL
+"""

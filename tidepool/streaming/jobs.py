@@ -14,8 +14,6 @@ data so the last windows close too.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -29,37 +27,12 @@ from tidepool.session import run_folder
 from tidepool.sinks.lines import LineSink
 from tidepool.sinks.upsert import UpsertSink
 from tidepool.sources.logs import LINE_ID, parse_log_line, visible, watch_directory
-from tidepool.sources.messages import MESSAGE_ID, malformed_readings, message_text, readings
+from tidepool.sources.messages import message_text, readings
+from tidepool.streaming.alerts import run_session_alerts, session_alerts_stream
+from tidepool.streaming.runner import BatchSink, fan_out, run_available
 from tidepool.streaming.sources import EndOfInput, table_stream
 from tidepool.streaming.state import stream_pair_averages, stream_running_totals
 
-BatchSink = Callable[[DataFrame, int], None]
-
-
-def run_available(df: DataFrame, folder: str, sink: BatchSink, output_mode: str,
-                  name: str = "output") -> None:
-    """Process everything available now, then stop; resumable from ``folder``."""
-    query = df.writeStream.outputMode(output_mode).foreachBatch(sink) \
-        .option("checkpointLocation", f"{folder}/checkpoint/{name}") \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
-
-
-def _fan_out(*sinks: BatchSink | None) -> BatchSink:
-    active = [s for s in sinks if s is not None]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if len(active) > 1:
-            batch = batch.persist()
-        try:
-            for sink in active:
-                sink(batch, batch_id)
-        finally:
-            if len(active) > 1:
-                batch.unpersist()
-    return write
-
-
 # ---------------------------------------------------------------- word counts
 
 def word_totals_plan(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -176,10 +149,10 @@ def run_keyed_window_sum(spark: SparkSession, samples: DataFrame, folder: str,
     marker = EndOfInput(f"{folder}/end", _SAMPLE_SCHEMA, "arrival")
     sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
     plan = keyed_window_sum_plan(samples, marker.stream(spark))
-    run_available(plan, folder, _fan_out(sink, on_totals), "append")
+    run_available(plan, folder, fan_out(sink, on_totals), "append")
     if end_of_input:
         marker.mark(spark)
-        run_available(plan, folder, _fan_out(sink, on_totals), "append")
+        run_available(plan, folder, fan_out(sink, on_totals), "append")
         marker.finish(spark)
     return sink
 
@@ -298,7 +271,7 @@ def run_log_window_count(spark: SparkSession, lines: DataFrame, folder: str,
     """Window counts keyed by level and start; ``labels`` has one text line per closed window."""
     marker = EndOfInput(f"{folder}/end", _LOG_SCHEMA, "file_modified")
     sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
-    write = _fan_out(sink, LineSink(f"{folder}/labels", "label"))
+    write = fan_out(sink, LineSink(f"{folder}/labels", "label"))
     plan = log_window_count_plan(lines, marker.stream(spark))
     run_available(plan, folder, write, "append")
     if end_of_input:
@@ -342,43 +315,16 @@ def run_log_directory(spark: SparkSession, path: str, folder: str, window: str =
     quarantine.awaitTermination()
     read_now = lines.withColumn("file_modified", F.current_timestamp())
     plan = log_window_count_plan(read_now, marker.stream(spark), window=window, delay=delay)
-    run_available(plan, folder, _fan_out(sink, labels), "append", "windows")
+    run_available(plan, folder, fan_out(sink, labels), "append", "windows")
     if end_of_input:
         marker.mark(spark)
-        run_available(plan, folder, _fan_out(sink, labels), "append", "windows")
+        run_available(plan, folder, fan_out(sink, labels), "append", "windows")
         marker.finish(spark)
     return sink
 
 
 # ---------------------------------------------------------------- session alerts
 
-_READING_SCHEMA = StructType([
-    StructField("topic", StringType()), StructField("partition", IntegerType()),
-    StructField("offset", LongType()), StructField("arrival", TimestampType()),
-    StructField("user_id", LongType()), StructField("location", StringType()),
-    StructField("intensity", LongType())])
-
-
-def session_documents_plan(messages: DataFrame, marker: DataFrame | None = None,
-                           gap: str = SESSION_GAP, threshold: int = THRESHOLD,
-                           lateness: str = "1 day", min_readings: int = 2) -> DataFrame:
-    """Documents of sessions that closed: one row per session, keyed by its summary text.
-
-    Replayed message copies are dropped within the lateness bound; readings
-    at or below the threshold are removed before sessionizing.
-    """
-    rows = readings(messages).where(F.col("intensity") > threshold)
-    if marker is not None:
-        rows = rows.unionByName(marker)
-    rows = rows.withWatermark("arrival", lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    sess = rows.groupBy("user_id", "location", F.session_window("arrival", gap)) \
-        .agg(F.count("intensity").alias("n"), F.sum(F.col("intensity").cast("decimal(20,0)")).alias("total"))
-    sess = sess.where(F.col("n") >= min_readings)
-    text = summary_text(F.col("user_id"), F.col("location"), F.expr("total div n"), F.col("n"))
-    return sess.select(text.alias("id"), document_body(text).alias("body")) \
-        .where(valid_document_id(F.col("id")))
-
-
 def live_session_documents_plan(spark: SparkSession, messages: DataFrame, gap: str = SESSION_GAP,
                                 threshold: int = THRESHOLD, min_readings: int = 2,
                                 heartbeat_rows_per_second: int = 1) -> DataFrame:
@@ -404,62 +350,6 @@ def live_session_documents_plan(spark: SparkSession, messages: DataFrame, gap: s
         .where(valid_document_id(F.col("id")))
 
 
-def _split_messages(folder: str, tap: bool, quarantine: bool) -> BatchSink:
-    """Copy every message text of a batch, and the malformed ones once more with the reason.
-
-    Both outputs are keyed by message id, so a replay adds no second row however
-    late it comes.  Texts may hold newlines, which a file of lines cannot represent.
-    """
-    lines = UpsertSink(f"{folder}/raw_lines", MESSAGE_ID)
-    malformed = UpsertSink(f"{folder}/quarantine", MESSAGE_ID)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if tap:
-            lines(batch.where(F.col("value").isNotNull())
-                  .select(*MESSAGE_ID, message_text(F.col("value")).alias("line")), batch_id)
-        if quarantine:
-            malformed(malformed_readings(batch), batch_id)
-    return write
-
-
-def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
-                       end_of_input: bool = False, tap: bool = True, quarantine: bool = True,
-                       lateness: str = "1 day", index_writer: BatchSink | None = None) -> UpsertSink:
-    """Run the session-alert job with its side outputs from the same source.
-
-    Outputs under ``folder``: ``documents`` (keyed by id, newer overwrites),
-    ``raw_lines`` (every message text) and ``quarantine`` (malformed messages
-    with the reason), both read through an :class:`UpsertSink` keyed by message id.  ``index_writer`` additionally receives each
-    batch of documents, e.g. a :class:`~tidepool.sinks.BulkIndexWriter`.
-    """
-    marker = EndOfInput(f"{folder}/end", _READING_SCHEMA, "arrival")
-    sink = UpsertSink(f"{folder}/documents", ["id"])
-    plan = session_documents_plan(messages, marker.stream(spark), lateness=lateness)
-    side = None
-    if tap or quarantine:  # one read for both, concurrent with the session query
-        side = messages.writeStream.foreachBatch(_split_messages(folder, tap, quarantine)) \
-            .option("checkpointLocation", f"{folder}/checkpoint/messages").trigger(availableNow=True).start()
-    try:
-        run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
-    finally:
-        if side is not None:
-            side.awaitTermination()
-    if end_of_input:
-        marker.mark(spark)
-        run_available(plan, folder, _fan_out(sink, index_writer), "append", "documents")
-        marker.finish(spark)
-    return sink
-
-
-def session_alerts_stream(spark: SparkSession, tables_dir: str,
-                          folder: str | None = None) -> DataFrame:
-    """The session-alert job run as a stream over the topic; the final index."""
-    folder = folder or run_folder(spark, "session-alerts")
-    sink = run_session_alerts(spark, table_stream(spark, tables_dir, "reading_messages"), folder,
-                              end_of_input=True)
-    return sink.latest(spark, "id string, body string")
-
-
 # ---------------------------------------------------------------- raw index
 
 def index_documents_plan(messages: DataFrame) -> DataFrame:
@@ -473,7 +363,7 @@ def index_documents_plan(messages: DataFrame) -> DataFrame:
 def run_index_stream(spark: SparkSession, messages: DataFrame, folder: str,
                      index_writer: BatchSink | None = None) -> UpsertSink:
     sink = UpsertSink(f"{folder}/documents", ["id"])
-    run_available(index_documents_plan(messages), folder, _fan_out(sink, index_writer), "append")
+    run_available(index_documents_plan(messages), folder, fan_out(sink, index_writer), "append")
     return sink
 
 
