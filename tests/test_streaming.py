@@ -215,37 +215,6 @@ def test_live_windows_close_without_new_input(spark, tmp_path):
     assert got == {"pump-a": 5, "pump-b": 4}
 
 
-def test_event_time_stream_late_rows_one_per_batch(spark):
-    # Made-up socket lines, one per micro-batch; values are powers of two so a
-    # sum shows which lines it holds.
-    folder = run_folder(spark, "t-event-time")
-    lines = ["1000,1", "6000,2", "2000,4", "3000,8", "9000,16", "9500,32", "5500,64", "20000,128"]
-    schema = "seq long, value string"
-    holder = {}
-    for i, line in enumerate(lines):
-        spark.createDataFrame([(i, line)], schema).coalesce(1).write.mode("append") \
-            .parquet(f"{folder}/input")
-        stream = folder_stream(spark, f"{folder}/input", spark.createDataFrame([], schema).schema,
-                               max_files_per_trigger=1)
-        holder["sink"], dropped = jobs.run_event_time_sum(spark, stream, folder, end_of_input=False)
-        holder.setdefault("dropped", 0)
-        holder["dropped"] += dropped
-    got = sorted((ms_of(r.window_start), r.total)
-                 for r in holder["sink"].latest(spark, "window_start timestamp, window_end timestamp, "
-                                                       "total long").collect())
-    # The window [0, 5000) closes in the batch after 6000 arrives, so 2000 and
-    # 3000 are late, as under the per-record table rule; 20000 stays open.
-    assert got == [(0, 1), (5000, 114)]
-    assert holder["dropped"] == 2
-
-
-def ms_of(ts):
-    from datetime import datetime, timedelta, timezone
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
-    return (ts - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(milliseconds=1)
-
-
 def test_live_sessions_close_on_the_wall_clock(spark):
     # Made-up messages in the topic's record shape; all arrive in one micro-batch,
     # so each user's readings fall into one processing-time session.
@@ -269,6 +238,18 @@ def test_live_sessions_close_on_the_wall_clock(spark):
     assert [r.id for r in spark.table("live_sessions").collect()] == ["(1,a,8,2)"]
 
 
+def test_log_lines_count_when_the_newest_file_is_read_in_parts(spark):
+    # Made-up log lines of one file, read in two runs, with the first line listed twice.
+    folder = run_folder(spark, "t-log-parts")
+    schema = "file_path string, file_modified timestamp, line_no int, value string"
+    lines = [("/logs/a.log", datetime(2026, 3, 2), n, f"{n} INFO x") for n in (1, 2)]
+    for part, last in ((lines[:1], False), (lines, True)):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{folder}/input")
+        source = folder_stream(spark, f"{folder}/input", spark.createDataFrame([], schema).schema)
+        sink = jobs.run_log_window_count(spark, source, folder, end_of_input=last)
+    assert [(r.key, r.n) for r in sink.latest(spark).collect()] == [("INFO", 2)]
+
+
 def test_line_sink_passes_lines_through(spark, tmp_path):
     from tidepool.sinks.lines import write_lines
     lines = spark.createDataFrame([("uno",), ("dos",), ("tres",)], "value string")

@@ -22,7 +22,7 @@ from tidepool.operators.scan import bucketed_scan
 
 def trace_watermark(df: DataFrame, order: Sequence[str | Column], bucket: Column,
                     event_ms: str, delay_ms: int, window_ms: int,
-                    frame: str = "before") -> DataFrame:
+                    frame: str = "before", earlier_ms: int | None = None) -> DataFrame:
     """Add ``watermark_ms``, ``window_start_ms``, ``window_end_ms`` and ``late``.
 
     ``watermark_ms`` is the largest ``event_ms`` among rows strictly earlier in
@@ -30,9 +30,12 @@ def trace_watermark(df: DataFrame, order: Sequence[str | Column], bucket: Column
     when the row's epoch-aligned window of ``window_ms`` ends at or before it.
     ``bucket`` must not decrease along ``order``; use ``range_before`` as
     ``frame`` when ``order`` is one integral column whose ties are not earlier.
+    ``earlier_ms`` is the largest event time before all of these rows, if any.
     """
     out = bucketed_scan(df, [], order, bucket, F.col(event_ms), "_wm_max", how="max",
                         frame=frame)
+    if earlier_ms is not None:
+        out = out.withColumn("_wm_max", F.greatest("_wm_max", F.lit(earlier_ms).cast("long")))
     start = floor_ms(F.col(event_ms), window_ms)
     return out.withColumn("watermark_ms", F.try_subtract("_wm_max", F.lit(delay_ms))) \
         .withColumn("window_start_ms", start) \

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.clock import next_ticks
 from tidepool.operators.scan import bucketed_scan
 from tidepool.operators.windows import tumbling_sum
 from tidepool.sources.tables import read_table
@@ -37,6 +38,20 @@ def keyed_window_sum(spark: SparkSession, tables_dir: str, window: str = WINDOW)
     return tumbling_sum(metric_samples(spark, tables_dir), ["key"], "arrival", "value", window)
 
 
+def live_keyed_window_sum(spark: SparkSession, tables_dir: str, window: str = WINDOW) -> DataFrame:
+    """The window sums as a clock closes them: with ``closed_at``, and only for closed windows.
+
+    Recorded times stand in for the clock, which moves with every sample and heartbeat.
+    A window closes at the first of them at or after its end; windows that none follows
+    are still open.
+    """
+    samples = metric_samples(spark, tables_dir)
+    ticks = samples.select(F.col("arrival").alias("at")).union(read_table(spark, tables_dir, "heartbeats").select("beat_at"))
+    sums = keyed_window_sum(spark, tables_dir, window).withColumn("at", F.unix_micros("window_end"))
+    closed = next_ticks(sums, F.col("at"), ticks, F.unix_micros("at"))
+    return sums.join(closed, "at").select("key", "window_start", "window_end", "total", F.timestamp_micros("tick").alias("closed_at"))
+
+
 def running_metric_sum(spark: SparkSession, tables_dir: str, seq_range: int = SEQ_RANGE) -> DataFrame:
     """Running 64-bit total per key in seq order, one row per non-null sample."""
     samples = metric_samples(spark, tables_dir).where(F.col("value").isNotNull()) \
@@ -70,3 +85,16 @@ SELECT seq, key, value,
   CAST(sum(value) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_total
 FROM metric_samples WHERE value IS NOT NULL
 """
+
+LIVE_KEYED_WINDOW_SUM_SQL = """
+WITH sums AS (
+  SELECT key, epoch_us(arrival) // 5000000 AS w, CAST(sum(value) AS BIGINT) AS total
+  FROM metric_samples WHERE value IS NOT NULL GROUP BY ALL
+), ticks AS (
+  SELECT epoch_us(arrival) AS us FROM metric_samples UNION SELECT epoch_us(beat_at) FROM heartbeats
+)
+SELECT key, to_timestamp(0) + to_microseconds(w * 5000000) AS window_start,
+  to_timestamp(0) + to_microseconds((w + 1) * 5000000) AS window_end, total,
+  to_timestamp(0) + to_microseconds(us) AS closed_at
+FROM (SELECT *, (w + 1) * 5000000 AS until FROM sums) ASOF JOIN ticks ON ticks.us >= until
+"""

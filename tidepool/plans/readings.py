@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.render import tuple_text, valid_document_id
+from tidepool.functions.render import document_body, tuple_text, valid_document_id
 from tidepool.functions.time import HOUR_MS, floor_ms, hour_start, interval_ms
+from tidepool.operators.clock import next_ticks
 from tidepool.operators.components import connected_components
 from tidepool.operators.index import documents, id_rejects, upsert_index
 from tidepool.operators.occupancy import hourly_levels
@@ -140,6 +141,23 @@ def session_alerts(spark: SparkSession, tables_dir: str, gap: str = SESSION_GAP,
                                         F.col("avg_intensity"), F.col("n")))
 
 
+def live_session_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session documents as a clock closes their sessions, with the last time each was written.
+
+    Recorded times stand in for the clock, which moves with every message, readable or
+    not, and every heartbeat.  A session closes at the first of them later than its end;
+    sessions that none follows are still open.
+    """
+    ticks = messages(spark, tables_dir).select(F.col("timestamp").alias("at")) \
+        .union(read_table(spark, tables_dir, "heartbeats").select("beat_at"))
+    sess = session_summaries(spark, tables_dir).select(
+        summary_text(F.col("user_id"), F.col("location"), F.col("avg_intensity"), F.col("n")).alias("id"),
+        (F.unix_micros("session_end") + 1).alias("at")).where(valid_document_id(F.col("id")))
+    written = sess.join(next_ticks(sess, F.col("at"), ticks, F.unix_micros("at")), "at") \
+        .groupBy("id").agg(F.max("tick").alias("tick"))
+    return written.select("id", document_body(F.col("id")).alias("body"), F.timestamp_micros("tick").alias("written_at"))
+
+
 def session_documents_per_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per session: id carries the bounds, body the summary text."""
     sess = session_summaries(spark, tables_dir)
@@ -649,3 +667,14 @@ READING_OUTCOMES_SQL = _DECODED_SQL + """
 )
 SELECT CAST(to_timestamp(0) + to_microseconds(us) AS DATE) AS day, outcome, count(*) AS messages FROM outcomes GROUP BY ALL
 """
+
+LIVE_SESSION_ALERTS_SQL = _SESSIONS_SQL + """
+, ticks AS (
+  SELECT epoch_us("timestamp") AS us FROM reading_messages UNION SELECT epoch_us(beat_at) FROM heartbeats
+), closed AS (
+  SELECT '(' || user_id || ',' || location || ',' || (total // n) || ',' || n || ')' AS id, us
+  FROM (SELECT *, last_us + 5000000 AS until FROM sessions) ASOF JOIN ticks ON ticks.us > until
+)
+SELECT id, CAST(to_json({'data': id}) AS VARCHAR) AS body, to_timestamp(0) + to_microseconds(max(us)) AS written_at
+FROM closed WHERE octet_length(encode(id)) <= 512 GROUP BY id
+"""

@@ -90,9 +90,14 @@ def watermark_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traced(spark, tables_dir).select("seq", "ts_ms", "watermark_ms", "late")
 
 
+def shown_windows(df: DataFrame) -> DataFrame:
+    """Rows whose window a timestamp can hold; event times are any 64-bit number of milliseconds."""
+    return df.where(F.col("window_start_ms").between(-_MAX_TS_MS, _MAX_TS_MS) & F.col("window_end_ms").between(-_MAX_TS_MS, _MAX_TS_MS))
+
+
 def late_timed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines the event-time sum drops as late, as their own output."""
-    return traced(spark, tables_dir).where(F.col("late")).select(
+    return shown_windows(traced(spark, tables_dir)).where(F.col("late")).select(
         "seq", "ts_ms", "value", F.timestamp_millis("window_start_ms").alias("window_start"),
         "watermark_ms")
 
@@ -102,6 +107,7 @@ def windowed_sum(spark: SparkSession, tables_dir: str, window: str = WINDOW,
     """Sum and count of kept (not late) values per event-time window."""
     kept = traced(spark, tables_dir, window=window, delay=delay, arrival_range=arrival_range) \
         .where(~F.col("late"))
+    kept = shown_windows(kept)
     size = interval_ms(window)
     agg = kept.groupBy("window_start_ms").agg(
         F.sum(F.col("value").cast("long")).alias("total"), F.count(F.lit(1)).alias("kept"))
@@ -122,6 +128,9 @@ def event_time_sum_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
+# Largest magnitude of epoch milliseconds that a timestamp can hold.
+_SHOWN = "start_ms BETWEEN -9223372036854775 AND 9223372036854775 - {size}"
+
 _PARSED_SQL = r"""
 WITH t AS (
   SELECT seq, arrival, value AS line, string_split(regexp_replace(value, ',+$', ''), ',') AS fl
@@ -176,6 +185,13 @@ SELECT to_timestamp(0) + to_microseconds(start_ms * 1000) AS window_start,
 FROM traced WHERE NOT late GROUP BY start_ms
 """
 
+EVENT_TIME_SUM_STREAM_SQL = _traced_sql(5000) + f"""
+SELECT to_timestamp(0) + to_microseconds(start_ms * 1000) AS window_start,
+  to_timestamp(0) + to_microseconds((start_ms + 5000) * 1000) AS window_end,
+  CAST(sum(value) FILTER (NOT late) AS BIGINT) AS total, count(*) FILTER (late) AS dropped
+FROM traced WHERE {_SHOWN.format(size=5000)} GROUP BY start_ms
+"""
+
 EVENT_TIME_SUM_WIDE_SQL = _traced_sql(60000) + """
 SELECT to_timestamp(0) + to_microseconds(start_ms * 1000) AS window_start,
   to_timestamp(0) + to_microseconds((start_ms + 60000) * 1000) AS window_end,

@@ -16,20 +16,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from tidepool.functions.render import document_body, valid_document_id, window_label
 from tidepool.functions.text import tokens
 from tidepool.plans.readings import SESSION_GAP, THRESHOLD, summary_text
-from tidepool.plans.timed import parse_timed_lines
 from tidepool.session import run_folder
 from tidepool.sinks.lines import LineSink
 from tidepool.sinks.upsert import UpsertSink
 from tidepool.sources.logs import LINE_ID, parse_log_line, visible, watch_directory
 from tidepool.sources.messages import message_text, readings
-from tidepool.streaming.alerts import run_session_alerts, session_alerts_stream
-from tidepool.streaming.runner import BatchSink, fan_out, run_available
+from tidepool.streaming.alerts import run_session_alerts, session_alerts_stream, split_messages
+from tidepool.streaming.runner import BatchSink, fan_out, run_available, start
 from tidepool.streaming.sources import EndOfInput, table_stream
 from tidepool.streaming.state import stream_pair_averages, stream_running_totals
 
@@ -183,52 +183,16 @@ def live_window_sum_plan(spark: SparkSession, samples: DataFrame, window: str =
     return keyed_window_sum_plan(stamped.unionByName(beats), window=window)
 
 
-# ---------------------------------------------------------------- event-time sums
+def run_live_window_sum(spark: SparkSession, samples: DataFrame, folder: str, on_totals: BatchSink | None = None,
+                        every: str = "1 second", window: str = "5 seconds") -> StreamingQuery:
+    """Keep summing samples in windows of the machine's clock until the query is stopped.
 
-_TIMED_SCHEMA = StructType([StructField("event_time", TimestampType()),
-                            StructField("value", IntegerType())])
-
-
-def event_time_sum_plan(lines: DataFrame, marker: DataFrame | None = None,
-                        window: str = "5 seconds", delay: str = "1 second") -> DataFrame:
-    """Global sums per event-time window of ``millis,value`` lines under a watermark.
-
-    Spark drops a line whose window the watermark has passed and reports the
-    number in the query progress (``numRowsDroppedByWatermark``).  The
-    watermark moves at micro-batch boundaries, so lateness is decided per
-    batch: lines of one batch never make each other late.
+    Heartbeats close windows when samples stop.  Each total goes to ``windows`` below
+    ``folder`` (an :class:`UpsertSink` by key and start) and to ``on_totals`` as its window
+    closes.  A new run on the folder goes on with the windows that were open.
     """
-    rows = parse_timed_lines(lines.select(F.col("value").alias("line"))) \
-        .where(F.col("reason").isNull() & F.col("event_time").isNotNull()) \
-        .select("event_time", "value")
-    if marker is not None:
-        rows = rows.unionByName(marker)
-    agg = rows.withWatermark("event_time", delay) \
-        .groupBy(F.window("event_time", window).alias("w")) \
-        .agg(F.sum(F.col("value").cast("long")).alias("total"), F.count("value").alias("_values"))
-    return agg.where(F.col("_values") > 0).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total")
-
-
-def run_event_time_sum(spark: SparkSession, lines: DataFrame, folder: str,
-                       end_of_input: bool = False) -> tuple[UpsertSink, int]:
-    """Run the event-time sums; returns the sink and the number of late rows dropped."""
-    marker = EndOfInput(f"{folder}/end", _TIMED_SCHEMA, "event_time")
-    sink = UpsertSink(f"{folder}/windows", ["window_start"])
-    plan = event_time_sum_plan(lines, marker.stream(spark))
-    dropped = 0
-    for final in ([False, True] if end_of_input else [False]):
-        if final:
-            marker.mark(spark)
-        query = plan.writeStream.outputMode("append").foreachBatch(sink) \
-            .option("checkpointLocation", f"{folder}/checkpoint/output") \
-            .trigger(availableNow=True).start()
-        query.awaitTermination()
-        dropped += sum(op.get("numRowsDroppedByWatermark", 0)
-                       for p in query.recentProgress for op in p.get("stateOperators", []))
-    if end_of_input:
-        marker.finish(spark)
-    return sink, dropped
+    sink = UpsertSink(f"{folder}/windows", ["key", "window_start"])
+    return start(live_window_sum_plan(spark, samples, window), folder, fan_out(sink, on_totals), "append", "live-windows", every)
 
 
 # ---------------------------------------------------------------- log windows
@@ -255,9 +219,8 @@ def log_window_count_plan(lines: DataFrame, marker: DataFrame | None = None,
         .where(F.col("reason").isNull()).select(*LINE_ID, "key")
     if marker is not None:
         parsed = parsed.unionByName(marker)
-    rows = parsed.withWatermark("file_modified", delay)
-    if dedup:
-        rows = rows.dropDuplicatesWithinWatermark(LINE_ID)
+    # Without a time limit, as lines of the newest file may still be coming in.
+    rows = (parsed.dropDuplicates(LINE_ID) if dedup else parsed).withWatermark("file_modified", delay)
     agg = rows.groupBy("key", F.window("file_modified", window).alias("w")) \
         .agg(F.count("key").alias("n"))
     return agg.where(F.col("n") > 0).select(
@@ -350,6 +313,19 @@ def live_session_documents_plan(spark: SparkSession, messages: DataFrame, gap: s
         .where(valid_document_id(F.col("id")))
 
 
+def run_live_session_alerts(spark: SparkSession, messages: DataFrame, folder: str, index_writer: BatchSink | None = None,
+                            every: str = "1 second", gap: str = SESSION_GAP) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep indexing sessions of the machine's clock until both queries are stopped.
+
+    Heartbeats close sessions when messages stop.  Outputs below ``folder`` are
+    ``documents`` (an :class:`UpsertSink` by id) and ``quarantine`` (malformed messages, by
+    message id).  A new run on the folder goes on with the sessions that were open.
+    """
+    documents = fan_out(UpsertSink(f"{folder}/documents", ["id"]), index_writer)
+    return (start(live_session_documents_plan(spark, messages, gap), folder, documents, "append", "live-sessions", every),
+            start(messages, folder, split_messages(folder, tap=False, quarantine=True), "append", "live-quarantine", every))
+
+
 # ---------------------------------------------------------------- raw index
 
 def index_documents_plan(messages: DataFrame) -> DataFrame:
@@ -375,7 +351,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
-    "run_word_count_running", "word_count_running_plan", "word_count_running_stream", "event_time_sum_plan", "live_session_documents_plan", "live_window_sum_plan", "run_log_directory", "run_event_time_sum", "run_running_sum", "running_metric_sum_stream",
+    "run_word_count_running", "word_count_running_plan", "word_count_running_stream", "live_session_documents_plan", "live_window_sum_plan", "run_live_session_alerts", "run_live_window_sum", "run_log_directory", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",
