@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,11 +9,13 @@ from tests.test_goldens import at
 from tidepool.operators.count_windows import count_window_average
 from tidepool.operators.index import documents
 from tidepool.operators.lateness import trace_watermark
+from tidepool.plans import readings
 from tidepool.plans.readings import alert_sessions
 from tidepool.plans.timed import parse_timed_lines
+from tidepool.session import run_folder
 from tidepool.streaming import jobs
 from tidepool.streaming.sources import folder_stream
-from tidepool.streaming.state import pair_mean
+from tidepool.streaming.state import PairAverages
 
 MOST, LEAST = 2**63 - 1, -2**63
 
@@ -31,11 +32,21 @@ def test_count_window_mean_of_extremes(spark):
     assert [r.avg for r in got] == [MOST, LEAST + 1]
 
 
-def test_stream_pair_mean_truncates_toward_zero_without_overflow():
-    a = np.array([MOST, LEAST, -3, -1, 5, LEAST])
-    b = np.array([MOST, LEAST + 1, 0, 0, -2, MOST])
-    expected = [abs(int(x) + int(y)) // 2 * (1 if int(x) + int(y) >= 0 else -1) for x, y in zip(a, b)]
-    assert pair_mean(a, b).tolist() == expected
+def test_stream_pair_mean_truncates_toward_zero_without_overflow(spark):
+    a, b = [MOST, LEAST, -3, -1, 5, LEAST], [MOST, LEAST + 1, 0, 0, -2, MOST]
+    got = {}
+    pairs = PairAverages(run_folder(spark, "t-extreme-pairs"), lambda df, _: got.update({r.bucket: r.avg for r in df.collect()}))
+    pairs(spark.createDataFrame([(1, v, 2 * i + k) for i, two in enumerate(zip(a, b)) for k, v in enumerate(two, 1)],
+                                "key long, value long, position long"), 0)
+    assert got == {i: abs(x + y) // 2 * (1 if x + y >= 0 else -1) for i, (x, y) in enumerate(zip(a, b))}
+
+
+def test_quantiles_are_readings_beyond_what_doubles_hold(spark, tmp_path):
+    rows = [(b"1,a,9007199254740993", "t", 0, i, None) for i in range(5)]  # made-up readings of 2**53 + 1
+    spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp") \
+        .write.parquet(f"{tmp_path}/reading_messages.parquet")
+    row = readings.approx_intensity_quantiles(spark, str(tmp_path)).first()
+    assert (row.n, row.p50, row.p95) == (5, 2**53 + 1, 2**53 + 1)
 
 
 def test_timed_lines_with_extreme_times(spark):

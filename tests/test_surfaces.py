@@ -143,6 +143,29 @@ def test_log_directory_job_counts_a_file_older_than_the_last_one(spark, tmp_path
     assert sum(r.n for r in sink.latest(spark).collect()) == 2
 
 
+def test_log_watch_keeps_taking_in_files(spark, tmp_path):
+    from tidepool.sinks.upsert import UpsertSink
+    from tidepool.streaming.jobs import run_log_directory
+    # Made-up log files; both come while the watch is running, and no later one closes the last window.
+    root = tmp_path / "watched"
+    root.mkdir()
+    folder = run_folder(spark, "t-watch")
+    windows = UpsertSink(f"{folder}/windows", ["key", "window_start"])
+    schema = "key string, window_start timestamp, window_end timestamp, n long, label string"
+    queries = run_log_directory(spark, str(root), folder, window="1 second", every="1 second")
+    try:
+        for n in (1, 2):
+            (root / f"{n}.log").write_text("1000 INFO up\n")
+            for _ in range(60):
+                if sum(r.n for r in windows.latest(spark, schema).collect()) == n:
+                    break
+                queries[1].awaitTermination(0.5)
+        assert sum(r.n for r in windows.latest(spark, schema).collect()) == 2
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_command_line_lists_and_runs(spark, sf0001, tmp_path, capsys):
     from tidepool.__main__ import TABLE_QUERIES, main
     assert main(["list"]) == 0

@@ -375,12 +375,17 @@ def approx_distinct_users_per_location(spark: SparkSession, tables_dir: str,
 
 
 def approx_intensity_quantiles(spark: SparkSession, tables_dir: str,
-                               accuracy: int = 10_000) -> DataFrame:
-    """Exact count and approximate median and 95th percentile of intensity per location."""
+                               size: int = 1_000) -> DataFrame:
+    """Exact count and approximate median and 95th percentile of intensity per location.
+
+    Both are readings of the location.  The sketch keeps about ``size`` of its readings as
+    64-bit integers; with 1,000 their ranks are off by about 0.3 %.
+    """
     dec = reading_decode(spark, tables_dir)
-    q = F.percentile_approx("intensity", [0.5, 0.95], accuracy)
-    return dec.groupBy("location").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "location", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    sketch = F.kll_sketch_agg_bigint("intensity", size)
+    return dec.groupBy("location").agg(F.count(F.lit(1)).alias("n"), sketch.alias("_q")).select(
+        "location", "n", F.kll_sketch_get_quantile_bigint("_q", F.lit(0.5)).alias("p50"),
+        F.kll_sketch_get_quantile_bigint("_q", F.lit(0.95)).alias("p95"))
 
 
 def approx_distinct_texts_hourly(spark: SparkSession, tables_dir: str,

@@ -31,7 +31,7 @@ from tidepool.sources.messages import message_text, readings
 from tidepool.streaming.alerts import run_session_alerts, session_alerts_stream, split_messages
 from tidepool.streaming.runner import BatchSink, fan_out, run_available, start
 from tidepool.streaming.sources import EndOfInput, table_stream
-from tidepool.streaming.state import stream_pair_averages, stream_running_totals
+from tidepool.streaming.state import PairAverages, RunningTotals
 
 # ---------------------------------------------------------------- word counts
 
@@ -54,24 +54,15 @@ def word_count_stream(spark: SparkSession, tables_dir: str, folder: str | None =
     return sink.latest(spark, "word string, n long")
 
 
-_RUNNING_WORDS_SCHEMA = "seq long, position int, word string, one long, n long"
+def run_word_count_running(spark: SparkSession, lines: DataFrame, folder: str, text: str = "value") -> UpsertSink:
+    """One row per word occurrence with the word's count so far.
 
-
-def word_count_running_plan(lines: DataFrame, text: str = "value") -> DataFrame:
-    """One row per word occurrence with the word's count so far, kept in keyed state.
-
-    Lines must arrive in seq order across micro-batches; within a batch,
-    occurrences are ordered by seq and position.
+    Lines must arrive in seq order across micro-batches; within a line,
+    occurrences are ordered by position.
     """
-    toks = lines.select("seq", F.posexplode(tokens(F.col(text))).alias("position", "word")) \
-        .select("seq", F.col("position").cast("int"), "word", F.lit(1).cast("long").alias("one"))
-    return stream_running_totals(toks, "word", ["seq", "position"], "one", "n",
-                                 _RUNNING_WORDS_SCHEMA).drop("one")
-
-
-def run_word_count_running(spark: SparkSession, lines: DataFrame, folder: str) -> UpsertSink:
+    words = lines.select("seq", F.posexplode(tokens(F.col(text))).alias("position", "word"))
     sink = UpsertSink(f"{folder}/occurrences", ["seq", "position"])
-    run_available(word_count_running_plan(lines), folder, sink, "append")
+    run_available(words, folder, RunningTotals(folder, "word string", ["seq", "position"], F.lit(1), "n", sink), "append")
     return sink
 
 
@@ -86,8 +77,11 @@ def word_count_running_stream(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------- count windows
 
 def run_count_window_average(spark: SparkSession, values: DataFrame, folder: str) -> UpsertSink:
+    """Averages of every two non-null values per key; values must arrive in seq order across micro-batches."""
     sink = UpsertSink(f"{folder}/pairs", ["key", "bucket"])
-    run_available(stream_pair_averages(values), folder, sink, "append")
+    rows = values.where(F.col("value").isNotNull()).select("seq", "key", "value")
+    positions = RunningTotals(folder, "key long", ["seq"], F.lit(1), "position", PairAverages(folder, sink))
+    run_available(rows, folder, positions, "append")
     return sink
 
 
@@ -104,15 +98,11 @@ def count_window_average_stream(spark: SparkSession, tables_dir: str,
 _RUNNING_SCHEMA = "seq long, key string, value int, running_total long"
 
 
-def running_sum_plan(samples: DataFrame) -> DataFrame:
+def run_running_sum(spark: SparkSession, samples: DataFrame, folder: str) -> UpsertSink:
     """Per-sample running total per key; samples with a null value give no row."""
     rows = samples.where(F.col("value").isNotNull()).select("seq", "key", "value")
-    return stream_running_totals(rows, "key", ["seq"], "value", "running_total", _RUNNING_SCHEMA)
-
-
-def run_running_sum(spark: SparkSession, samples: DataFrame, folder: str) -> UpsertSink:
     sink = UpsertSink(f"{folder}/running", ["seq"])
-    run_available(running_sum_plan(samples), folder, sink, "append")
+    run_available(rows, folder, RunningTotals(folder, "key string", ["seq"], F.col("value"), "running_total", sink), "append")
     return sink
 
 
@@ -166,6 +156,12 @@ def keyed_window_sum_stream(spark: SparkSession, tables_dir: str,
     return sink.latest(spark, "key string, window_start timestamp, window_end timestamp, total long")
 
 
+def heartbeats(spark: SparkSession, time_col: str, rows_per_second: int = 1) -> DataFrame:
+    """A stream that only tells the time, to be united with one that may fall silent."""
+    return spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load() \
+        .select(F.col("timestamp").alias(time_col))
+
+
 def live_window_sum_plan(spark: SparkSession, samples: DataFrame, window: str = "5 seconds",
                          heartbeat_rows_per_second: int = 1) -> DataFrame:
     """Keyed sums in wall-clock windows, closing on time even when input stops.
@@ -176,11 +172,8 @@ def live_window_sum_plan(spark: SparkSession, samples: DataFrame, window: str =
     clock passes its end; heartbeat-only windows are dropped by the count check.
     """
     stamped = samples.select("key", "value").withColumn("arrival", F.current_timestamp())
-    beats = spark.readStream.format("rate") \
-        .option("rowsPerSecond", str(heartbeat_rows_per_second)).load() \
-        .select(F.lit(None).cast("string").alias("key"), F.lit(None).cast("int").alias("value"),
-                F.col("timestamp").alias("arrival"))
-    return keyed_window_sum_plan(stamped.unionByName(beats), window=window)
+    beats = heartbeats(spark, "arrival", heartbeat_rows_per_second)
+    return keyed_window_sum_plan(stamped.unionByName(beats, allowMissingColumns=True), window=window)
 
 
 def run_live_window_sum(spark: SparkSession, samples: DataFrame, folder: str, on_totals: BatchSink | None = None,
@@ -255,7 +248,8 @@ def log_window_count_stream(spark: SparkSession, tables_dir: str,
 
 
 def run_log_directory(spark: SparkSession, path: str, folder: str, window: str = "5 seconds",
-                      delay: str = "0 seconds", end_of_input: bool = False) -> UpsertSink:
+                      delay: str = "0 seconds", end_of_input: bool = False,
+                      every: str | None = None) -> UpsertSink | list[StreamingQuery]:
     """Watch a log directory: window counts, their labels as text lines, and quarantine.
 
     Lines are counted in the window of the clock time at which they are read, so a
@@ -265,6 +259,9 @@ def run_log_directory(spark: SparkSession, path: str, folder: str, window: str =
     ``labels`` (one text line per closed window) and ``quarantine`` (lines
     that do not parse, with the reason).  Files read are remembered in the
     checkpoint, so a restart reads only new files.
+
+    With ``every`` the watch looks for new files that often and keeps running; it then
+    returns its queries, to be stopped by the caller.
     """
     marker = EndOfInput(f"{folder}/end", _LOG_SCHEMA, "file_modified")
     lines = watch_directory(spark, path)
@@ -272,12 +269,17 @@ def run_log_directory(spark: SparkSession, path: str, folder: str, window: str =
     labels = LineSink(f"{folder}/labels", "label")
     bad = parse_log_line(lines.where(visible(F.col("file_path"))), F.col("value")) \
         .where(F.col("reason").isNotNull()).select("file_path", "file_modified", "value", "reason")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     quarantine = bad.writeStream.format("parquet").option("path", f"{folder}/quarantine") \
-        .option("checkpointLocation", f"{folder}/checkpoint/quarantine") \
-        .trigger(availableNow=True).start()
-    quarantine.awaitTermination()
+        .option("checkpointLocation", f"{folder}/checkpoint/quarantine").trigger(**trigger).start()
     read_now = lines.withColumn("file_modified", F.current_timestamp())
-    plan = log_window_count_plan(read_now, marker.stream(spark), window=window, delay=delay)
+    ends = marker.stream(spark)
+    if every:  # heartbeats close the last windows when no file comes
+        ends = ends.unionByName(heartbeats(spark, "file_modified"), allowMissingColumns=True)
+    plan = log_window_count_plan(read_now, ends, window=window, delay=delay)
+    if every:
+        return [quarantine, start(plan, folder, fan_out(sink, labels), "append", "windows", every)]
+    quarantine.awaitTermination()
     run_available(plan, folder, fan_out(sink, labels), "append", "windows")
     if end_of_input:
         marker.mark(spark)
@@ -300,11 +302,8 @@ def live_session_documents_plan(spark: SparkSession, messages: DataFrame, gap: s
     """
     rows = readings(messages).where(F.col("intensity") > threshold) \
         .select("user_id", "location", "intensity").withColumn("arrival", F.current_timestamp())
-    beats = spark.readStream.format("rate") \
-        .option("rowsPerSecond", str(heartbeat_rows_per_second)).load() \
-        .select(F.lit(None).cast("long").alias("user_id"), F.lit(None).cast("string").alias("location"),
-                F.lit(None).cast("long").alias("intensity"), F.col("timestamp").alias("arrival"))
-    sess = rows.unionByName(beats).withWatermark("arrival", "0 seconds") \
+    beats = heartbeats(spark, "arrival", heartbeat_rows_per_second)
+    sess = rows.unionByName(beats, allowMissingColumns=True).withWatermark("arrival", "0 seconds") \
         .groupBy("user_id", "location", F.session_window("arrival", gap)) \
         .agg(F.count("intensity").alias("n"), F.sum(F.col("intensity").cast("decimal(20,0)")).alias("total"))
     sess = sess.where(F.col("n") >= min_readings)
@@ -351,7 +350,7 @@ def index_stream_live(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 __all__ = [
-    "run_word_count_running", "word_count_running_plan", "word_count_running_stream", "live_session_documents_plan", "live_window_sum_plan", "run_live_session_alerts", "run_live_window_sum", "run_log_directory", "run_running_sum", "running_metric_sum_stream",
+    "run_word_count_running", "word_count_running_stream", "live_session_documents_plan", "live_window_sum_plan", "run_live_session_alerts", "run_live_window_sum", "run_log_directory", "run_running_sum", "running_metric_sum_stream",
     "count_window_average_stream", "index_stream_live", "keyed_window_sum_stream",
     "log_window_count_stream", "run_available", "run_count_window_average", "run_index_stream",
     "run_keyed_window_sum", "run_log_window_count", "run_session_alerts", "run_word_count",

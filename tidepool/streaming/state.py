@@ -1,88 +1,75 @@
-"""Keyed state for count windows on a stream.
-
-Spark rejects ``OVER`` windows on streams, so the pairing of consecutive
-values per key keeps its own state: the pending (unpaired) value and the
-number of groups already emitted.  The function runs once per key and
-micro-batch under ``applyInPandasWithState``; state lives in the query's
-checkpointed state store, so a restarted query resumes with half a pair
-pending.  Each call holds one key's rows of one micro-batch, bounded by the
-trigger's batch size.
+"""Running totals and count windows on a stream, with no key confined to one task.
+
+A stream operator that keeps state per key sees all rows of a key in one place.  Here
+each micro-batch is scanned like a table, where a key is cut into ranges, and what
+earlier batches left per key is added to it: a total, and for count windows the value
+that still waits for its partner.  Both are small tables below the job's folder, so a
+job that was stopped goes on from them, and a batch that is replayed gives the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidepool.session import ensure_on_executors
-
-PAIR_OUTPUT = "key long, bucket long, n long, avg long"
-PAIR_STATE = "pending_seq long, pending_value long, has_pending boolean, emitted long"
-
-
-def pair_mean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Integer mean of two longs, truncated toward zero, though their sum may not fit a long."""
-    floor = (a >> 1) + (b >> 1) + (a & b & 1)
-    return floor + ((floor < 0) & ((a ^ b) & 1 == 1))
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def _pair_values(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    values = rows["value"].to_numpy(dtype="int64")
-    seqs = rows["seq"].to_numpy(dtype="int64")
-    emitted = 0
-    if state.exists:
-        pending_seq, pending_value, has_pending, emitted = state.get
-        if has_pending:
-            values = np.concatenate([[pending_value], values])
-            seqs = np.concatenate([[pending_seq], seqs])
-    pairs = len(values) // 2
-    if pairs:
-        yield pd.DataFrame({"key": key[0], "bucket": np.arange(emitted, emitted + pairs),
-                            "n": 2, "avg": pair_mean(values[0:2 * pairs:2], values[1:2 * pairs:2])})
-    if len(values) % 2:
-        state.update((int(seqs[-1]), int(values[-1]), True, emitted + pairs))
-    else:
-        state.update((0, 0, False, emitted + pairs))
+from tidepool.operators.scan import bucketed_scan
+from tidepool.sinks.changes import ChangeLog
+from tidepool.streaming.runner import BatchSink
 
+SEQ_RANGE = 100_000
 
-def stream_pair_averages(values: DataFrame, key: str = "key") -> DataFrame:
-    """Count windows of two per key on a stream of ``seq, key, value``; nulls skipped."""
-    ensure_on_executors(values.sparkSession)
-    rows = values.where(values["value"].isNotNull()).select(
-        values["seq"], values[key].alias("key"), values["value"])
-    return rows.groupBy("key").applyInPandasWithState(
-        _pair_values, PAIR_OUTPUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
 
+class RunningTotals:
+    """``foreachBatch`` target that hands each row on to ``sink`` with the total of its key so far.
 
-RUNNING_STATE = "total long"
-
-
-def _running_totals(order: list[str], value: str, output: str):
-    def run(key: tuple, batches: Iterator[pd.DataFrame],
-            state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        carried = state.get[0] if state.exists else 0
-        totals = rows[value].astype("int64").cumsum() + carried
-        state.update((int(totals.iloc[-1]),))
-        yield rows.assign(**{output: totals.to_numpy(dtype="int64")})
-    return run
-
-
-def stream_running_totals(rows: DataFrame, key: str, order: list[str], value: str,
-                          output: str, output_schema: str) -> DataFrame:
-    """One output per input row: the running total of ``value`` for its ``key``.
+    ``key`` is given with its type.  Rows must arrive in ``order`` across batches, which
+    starts with a number; ``value`` must not be null, nor the key.
+    """
 
-    Rows of a key must arrive in ``order`` across micro-batches (within a batch
-    they are sorted).  The running total is keyed state, so a restarted query
-    continues from it.  ``output_schema`` lists the input columns plus ``output``.
+    def __init__(self, folder: str, key: str, order: Sequence[str], value: Column, output: str, sink: BatchSink,
+                 seq_range: int = SEQ_RANGE):
+        self.totals = ChangeLog(f"{folder}/totals-per-key", key)
+        self.key = key.split()[0]
+        self.order = list(order)
+        self.value = value.cast("long")
+        self.output = output
+        self.sink = sink
+        self.seq_range = seq_range
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            ranges = F.floor(F.col(self.order[0]) / self.seq_range)
+            scanned = bucketed_scan(batch, [self.key], self.order, ranges, self.value, "_in_batch")
+            before = self.totals.counts(batch.sparkSession, before=batch_id).select(self.key, F.col("count").alias("_before"))
+            total = F.col("_in_batch") + F.coalesce("_before", F.lit(0))
+            self.sink(scanned.join(before, self.key, "left").withColumn(self.output, total).select(*batch.columns, self.output), batch_id)
+            self.totals(batch.select(self.key, self.value.alias("change")), batch_id)
+        finally:
+            batch.unpersist()
+
+
+class PairAverages:
+    """``foreachBatch`` target that hands the mean of every two values of a key to ``sink``.
+
+    Rows hold ``key, value`` and ``position``, the number of the value within its key, from
+    1.  A value without a partner waits for a later batch.
     """
-    ensure_on_executors(rows.sparkSession)
-    return rows.groupBy(key).applyInPandasWithState(
-        _running_totals(order, value, output), output_schema, RUNNING_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+
+    def __init__(self, folder: str, sink: BatchSink):
+        self.waiting = ChangeLog(f"{folder}/waiting", "key long, bucket long, value long")
+        self.sink = sink
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        old = self.waiting.counts(batch.sparkSession, before=batch_id).select("key", "bucket", "value")
+        rows = batch.select("key", F.expr("(position - 1) div 2").alias("bucket"), "value").unionByName(old)
+        pairs = rows.groupBy("key", "bucket").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("value").cast("decimal(20,0)")).alias("total"), F.max("value").alias("value")).persist()
+        try:
+            self.sink(pairs.where("n = 2").select("key", "bucket", "n", F.expr("total div 2").alias("avg")), batch_id)
+            alone = pairs.where("n = 1").select("key", "bucket", "value", F.lit(1).alias("change"))
+            self.waiting(alone.unionByName(old.withColumn("change", F.lit(-1))), batch_id)
+        finally:
+            pairs.unpersist()
