@@ -1,11 +1,12 @@
 """Writing documents to a search index with the ``_bulk`` API, from the executors.
 
 Each partition of a micro-batch is cut into bulk requests of ``batch_size``
-documents (one ``index`` action and one source line per document) and sent
-by the executor holding it; nothing passes through the driver.  The document
-id is the document's own text, so resending a batch after a failure
-overwrites the same documents: the write is idempotent.  Per-item errors in
-a bulk response fail the task, so Spark retries it.
+documents and sent by the executor holding it; nothing passes through the
+driver but the outcome.  The document id is the document's own text, so resending a
+batch after a failure overwrites the same documents: the write is idempotent.
+
+An index answers for each document.  Documents that it refuses for good go to a
+folder of their own; any other failure fails the batch, so that it is sent again.
 
 The transport is pluggable: :class:`HttpTransport` posts to a cluster,
 :class:`FileTransport` appends each request body to a file (for dry runs).
@@ -18,32 +19,37 @@ import os
 import urllib.request
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidepool.session import ensure_on_executors
+
+FAILED = pa.schema([("id", pa.string()), ("status", pa.int32()), ("error", pa.string())])
+TOO_MANY_REQUESTS = 429
 
 
-def bulk_bodies(docs: Iterable[tuple[str, str]], index: str, batch_size: int) -> Iterator[str]:
-    """NDJSON ``_bulk`` bodies for ``(id, body)`` pairs, ``batch_size`` documents each."""
-    lines: list[str] = []
-    count = 0
-    for doc_id, body in docs:
-        lines.append(json.dumps({"index": {"_index": index, "_id": doc_id}}, ensure_ascii=False))
-        lines.append(body)
-        count += 1
-        if count == batch_size:
-            yield "\n".join(lines) + "\n"
-            lines, count = [], 0
-    if lines:
+def bulk_bodies(docs: Iterable[tuple[str, str | None]], index: str, batch_size: int) -> Iterator[str]:
+    """NDJSON ``_bulk`` bodies for ``(id, body)`` pairs, ``batch_size`` documents each; a null body deletes."""
+    docs = iter(docs)
+    while some := list(islice(docs, batch_size)):
+        lines = []
+        for doc_id, body in some:
+            action = "index" if body is not None else "delete"
+            lines.append(json.dumps({action: {"_index": index, "_id": doc_id}}, ensure_ascii=False))
+            if body is not None:
+                lines.append(body)
         yield "\n".join(lines) + "\n"
 
 
-def check_bulk_response(payload: dict) -> None:
-    """Raise when any item of a bulk response failed."""
-    if not payload.get("errors"):
-        return
-    failed = [item for item in payload.get("items", [])
-              if next(iter(item.values()), {}).get("error")]
-    raise RuntimeError(f"{len(failed)} bulk items failed, first: {failed[:1]}")
+def failed_items(answer: dict | None) -> Iterator[tuple[str, int, str]]:
+    """Id, status and reason of every document that a bulk request did not store or delete."""
+    for item in (answer or {}).get("items", []):
+        for result in item.values():
+            if result.get("error"):  # deleting what is not there is no error
+                yield result.get("_id"), int(result.get("status", 500)), json.dumps(result["error"], ensure_ascii=False)
 
 
 class HttpTransport:
@@ -53,11 +59,12 @@ class HttpTransport:
         self.host = host.rstrip("/")
         self.timeout_s = timeout_s
 
-    def send(self, body: str) -> None:
+    def send(self, body: str) -> dict:
+        """The answer to one bulk request; raises when the request as a whole fails."""
         req = urllib.request.Request(f"{self.host}/_bulk", data=body.encode("utf-8"),
                                      headers={"Content-Type": "application/x-ndjson"})
         with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
-            check_bulk_response(json.loads(resp.read().decode("utf-8")))
+            return json.loads(resp.read().decode("utf-8"))
 
 
 class FileTransport:
@@ -74,21 +81,41 @@ class FileTransport:
 
 
 class BulkIndexWriter:
-    """``foreachBatch`` target sending ``id, body`` rows to an index, partition by partition."""
+    """``foreachBatch`` target sending ``id, body`` rows to an index, partition by partition.
+
+    A null body deletes the document.  ``refused`` names the folder for documents that the
+    index refuses (``id, status, error``, one folder per batch); without it they fail the batch.
+    """
 
-    def __init__(self, transport, index: str, batch_size: int = 500):
+    def __init__(self, transport, index: str, batch_size: int = 500, refused: str | None = None):
         self.transport = transport
         self.index = index
         self.batch_size = batch_size
+        self.refused = refused
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.write(batch)
+        self.write(batch, self.refused and f"{self.refused.rstrip('/')}/batch_id={batch_id}")
 
-    def write(self, docs: DataFrame) -> None:
+    def write(self, docs: DataFrame, refused: str | None = None) -> None:
+        """Send all documents; raise if any failed, other than those listed in ``refused``."""
+        spark = docs.sparkSession
+        ensure_on_executors(spark)
         transport, index, size = self.transport, self.index, self.batch_size
 
-        def send_partition(rows) -> None:
-            for body in bulk_bodies(((r["id"], r["body"]) for r in rows), index, size):
-                transport.send(body)
-
-        docs.select("id", "body").dropDuplicates(["id"]).foreachPartition(send_partition)
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pairs = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                failed = [item for body in bulk_bodies(pairs, index, size) for item in failed_items(transport.send(body))]
+                if failed:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*failed), FAILED.types)], schema=FAILED)
+
+        failed = docs.select("id", "body").dropDuplicates(["id"]).mapInArrow(send, "id string, status int, error string")
+        lasting = F.lit(False)
+        if refused:
+            failed.write.mode("overwrite").parquet(refused)
+            failed = spark.read.schema(failed.schema).parquet(refused)
+            lasting = F.col("status").between(400, 499) & (F.col("status") != TOO_MANY_REQUESTS)
+        # An aggregate, so that every partition is sent.
+        found = failed.where(~lasting).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "error")).alias("first")).first()
+        if found.n:
+            raise RuntimeError(f"{found.n} documents were not written, among them {found.first.id!r}: {found.first.error}")

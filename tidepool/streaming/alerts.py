@@ -75,10 +75,15 @@ class AlertIndex:
         spark = new.sparkSession
         reach = new.groupBy(*KEYS).agg((F.min("first_us") - self.gap_us).alias("low"), (F.max("last_us") + self.gap_us).alias("high"))
         stored = self.sessions.counts(spark, before=batch_id).drop("count", "changed_at").join(reach, KEYS, "left")
-        taken = stored.where("NOT closed OR (last_us >= low AND first_us <= high)").drop("low", "high")
-        merged = merge_sessions(taken.select(*KEYS, *SESSION).unionByName(new), KEYS, self.gap_us) \
-            .withColumn("closed", F.coalesce(F.col("last_us") + self.gap_us < now, F.lit(False)))
-        self.sessions(taken.withColumn("change", F.lit(-1)).unionByName(merged.withColumn("change", F.lit(1))), batch_id)
+        taken = stored.where("NOT closed OR (last_us >= low AND first_us <= high)").drop("low", "high").persist()
+        parts = taken.select(*KEYS, *SESSION).unionByName(new).persist()
+        try:
+            merged = merge_sessions(parts, KEYS, self.gap_us) \
+                .withColumn("closed", F.coalesce(F.col("last_us") + self.gap_us < now, F.lit(False)))
+            self.sessions(taken.withColumn("change", F.lit(-1)).unionByName(merged.withColumn("change", F.lit(1))), batch_id)
+        finally:
+            parts.unpersist()
+            taken.unpersist()
 
         changed = self.sessions.batch(spark, batch_id).where("closed")
         written = changed.where(F.col("n") >= self.min_readings).select(self._text().alias("id"), "change")
