@@ -38,6 +38,8 @@ def test_co_location_groups_match_sql(spark, request, tables):
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 @pytest.mark.parametrize("query,sql", [(readings.location_occupancy, readings.LOCATION_OCCUPANCY_SQL),
+                                       (readings.location_moves, readings.LOCATION_MOVES_SQL),
+                                       (logs.log_message_templates, logs.LOG_MESSAGE_TEMPLATES_SQL),
                                        (readings.reading_outcomes, readings.READING_OUTCOMES_SQL)])
 def test_session_reports_match_sql(spark, request, tables, query, sql):
     con = request.getfixturevalue("duck_sf001" if tables == "sf001" else "duck_odd")
@@ -83,3 +85,23 @@ def test_hourly_levels_match_counting(spark):
                 peak = max(level.values())
                 want[key, h] = (peak, min(m for m in moments if level[m] == peak), round(spent / hour, 9))
     assert got == want
+
+
+def test_moves_by_hand(spark, tmp_path):
+    # Made-up readings, two for each stay: user 1 goes a, b, b, a and user 2 goes b, a.
+    stays = [(1, "a", 0), (1, "b", 5_000), (1, "b", 9_000), (1, "a", 90_000), (2, "b", 0), (2, "a", 10)]
+    rows = [(None, bytearray(f"{u},{place},9", "utf-8"), "t", 0, 2 * i + k, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s + k), 0)
+            for i, (u, place, s) in enumerate(stays) for k in (0, 1)]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int") \
+        .write.parquet(f"{tmp_path}/reading_messages.parquet")
+    got = {(r.from_location, r.to_location): (r.moves, r.users, r.share) for r in readings.location_moves(spark, str(tmp_path)).collect()}
+    assert got == {("a", "b"): (1, 1, 1.0), ("b", "a"): (2, 2, 1.0)}
+
+
+def test_message_templates_by_hand(spark, tmp_path):
+    lines = ["5 INFO took 12 ms", "3 INFO took 7 ms", "9 WARN", "8 INFO took  7 ms ", "x INFO took 1 ms"]  # made up
+    rows = [("/l/a.log", dt.datetime(2026, 3, 2), i, line) for i, line in enumerate(lines)] + [("/l/b.log", dt.datetime(2026, 3, 2), 0, lines[0])]
+    spark.createDataFrame([*rows, rows[0]], "file_path string, file_modified timestamp, line_no int, value string") \
+        .write.parquet(f"{tmp_path}/log_lines.parquet")
+    assert {tuple(r) for r in logs.log_message_templates(spark, str(tmp_path)).collect()} == {
+        ("INFO", "took # ms", 3, 2, 3, 5), ("WARN", "", 1, 1, 9, 9), ("INFO", "took  # ms ", 1, 1, 8, 8)}

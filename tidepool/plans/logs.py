@@ -61,6 +61,23 @@ def log_window_count(spark: SparkSession, tables_dir: str, window: str = WINDOW)
         "key", "window_start", "window_end", "n", "label")
 
 
+def log_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that differ only in their numbers, counted per level key.
+
+    The message is what follows the second space of a line, to the letter; every run of
+    ASCII digits in it becomes ``#``.
+    """
+    parsed = parse_log_line(scanned_lines(read_table(spark, tables_dir, "log_lines")), F.col("value"))
+    message = F.regexp_extract("value", r"(?s)\A[^ ]* [^ ]* (.*)\z", 1)
+    rows = keep_rows(parsed, F.col("reason").isNull()).select(
+        "key", F.regexp_replace(message, "[0-9]+", "#").alias("template"), "file_path", "file_modified", "ts_ms")
+    # Lines of a file are counted first, which leaves little to tell files apart by.
+    per_file = rows.groupBy("key", "template", "file_path", "file_modified").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
+    return per_file.groupBy("key", "template").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+
+
 def log_level_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per level key and hour of arrival, with the key's share of the hour.
 
@@ -171,3 +188,12 @@ SELECT host, count(*) AS lines, min(lag_ms) AS min_lag_ms, avg(lag_ms) AS avg_la
        max(lag_ms) AS max_lag_ms, count(*) FILTER (WHERE lag_ms > 60000) AS late_lines
 FROM l GROUP BY host
 """
+
+LOG_MESSAGE_TEMPLATES_SQL = _PARSED_SQL + """
+, t AS (
+  SELECT parsed.*, regexp_replace(regexp_extract(value, '(?s)^[^ ]* [^ ]* (.*)$', 1), '[0-9]+', '#', 'g') AS template
+  FROM parsed JOIN f USING (file_path, file_modified, line_no)
+)
+SELECT key, template, count(*) AS lines, count(DISTINCT (file_path, file_modified)) AS files, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms
+FROM t GROUP BY ALL
+"""

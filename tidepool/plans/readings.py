@@ -217,6 +217,23 @@ def location_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.timestamp_micros("peak_us").alias("peak_at"), F.col("average").alias("avg_users"))
 
 
+def location_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often users go from one location to another, and each next location's share.
+
+    A move is two neighbouring alert sessions of a user at different locations, however
+    much time lies between them.  The session before comes from a scan in ranges of the
+    user's time line, so a busy user is spread over many tasks.
+    """
+    sess = session_summaries(spark, tables_dir).select("user_id", "location", F.unix_micros("session_start").alias("us"))
+    hour = floor_ms(F.col("us"), HOUR_MS * 1000)
+    before = bucketed_scan(sess, ["user_id"], ["us", "location"], hour, F.struct("us", "location"), "before", how="max", frame="before")
+    pairs = before.where(F.col("before.location") != F.col("location")).groupBy(
+        F.col("before.location").alias("from_location"), F.col("location").alias("to_location"), "user_id").count() \
+        .groupBy("from_location", "to_location").agg(F.sum("count").alias("moves"), F.count(F.lit(1)).alias("users"))
+    leaving = pairs.groupBy("from_location").agg(F.sum("moves").alias("_all"))
+    return pairs.join(leaving, "from_location").select("from_location", "to_location", "moves", "users", (F.col("moves") / F.col("_all")).alias("share"))
+
+
 def reading_outcomes(spark: SparkSession, tables_dir: str, threshold: int = THRESHOLD,
                      gap: str = SESSION_GAP, min_readings: int = MIN_READINGS) -> DataFrame:
     """What became of every delivered message, counted per day of its own timestamp.
@@ -683,3 +700,14 @@ LIVE_SESSION_ALERTS_SQL = _SESSIONS_SQL + """
 SELECT id, CAST(to_json({'data': id}) AS VARCHAR) AS body, to_timestamp(0) + to_microseconds(max(us)) AS written_at
 FROM closed WHERE octet_length(encode(id)) <= 512 GROUP BY id
 """
+
+LOCATION_MOVES_SQL = _SESSIONS_SQL + """
+, steps AS (
+  SELECT user_id, lag(location) OVER (PARTITION BY user_id ORDER BY first_us, encode(location)) AS from_location, location AS to_location
+  FROM sessions
+), pairs AS (
+  SELECT from_location, to_location, count(*) AS moves, count(DISTINCT user_id) AS users
+  FROM steps WHERE from_location <> to_location GROUP BY ALL
+)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_location) AS share FROM pairs
+"""
