@@ -185,3 +185,13 @@ def test_topic_options():
                     "groupIdPrefix": "alerts", "maxOffsetsPerTrigger": "100000"}
     with pytest.raises(ValueError):
         topic_options("", "t")
+
+
+def test_shuffles_freed_restores_the_setting(spark):
+    from tidepool.session import FREE_SHUFFLES, shuffles_freed
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    with pytest.raises(ValueError), shuffles_freed(spark):
+        assert spark.conf.get(FREE_SHUFFLES) == "true"
+        assert spark.range(100).groupBy((F.col("id") % 7).alias("k")).count().checkpoint().count() == 7
+        raise ValueError
+    assert spark.conf.get(FREE_SHUFFLES, None) == before

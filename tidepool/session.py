@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,13 +63,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files that nothing reads any more.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-    Spark deletes them once its driver collects garbage, which can be long after a large
-    job; call this after a checkpoint that makes large shuffles superfluous.
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, shuffle files go as soon as the query that wrote them has ended.
+
+    Spark otherwise keeps them for as long as its driver remembers the query.  Use it for
+    large queries whose result is written or checkpointed; a DataFrame of the block that
+    runs a second time shuffles again.
     """
-    spark._jvm.System.gc()
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
