@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import text_arrays as ta
-from tidepool.session import checkpoint_root, ensure_on_executors, release_shuffles
+from tidepool.session import checkpoint_root, ensure_on_executors, shuffles_freed
 
 
 @dataclass(frozen=True)
@@ -201,8 +201,8 @@ def repeated_spans(docs: DataFrame, rule: WindowRule,
                               "anchor long, segment long, doc_id long, start int, windows int")
     seen_again = "min(doc_id) < max(doc_id)" if rule.across_documents else "count(*) > 1"
     again = listed.groupBy("anchor").agg(F.expr(seen_again).alias("again")).where("again").select("anchor")
-    shared = listed.join(again, "anchor").checkpoint()
-    release_shuffles(spark)  # the list of all segments is the largest thing on disk
+    with shuffles_freed(spark):  # the list of all segments is the largest thing on disk
+        shared = listed.join(again, "anchor").checkpoint()
 
     originals = shared.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("original"))
     variants = originals.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
@@ -213,8 +213,9 @@ def repeated_spans(docs: DataFrame, rule: WindowRule,
     spans = compared.where("copy").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + (rule.window - 1)).alias("stop"))
 
-    differing = compared.where("NOT copy").join(variants, "anchor") \
-        .select("doc_id", "anchor", "start", "windows", "variants").checkpoint()
+    with shuffles_freed(spark):
+        differing = compared.where("NOT copy").join(variants, "anchor") \
+            .select("doc_id", "anchor", "start", "windows", "variants").checkpoint()
     few = F.col("variants") <= rule.max_variants
 
     def with_text(segments: DataFrame) -> DataFrame:
