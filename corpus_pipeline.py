@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.llm import bpe, mixing, near_dedup, suffix_dedup, toxicity
-from tidepool.session import release_shuffles, run_folder
+from tidepool.session import run_folder, shuffles_freed
 from tidepool.sources.tables import read_table
 
 
@@ -52,7 +52,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     folder = run_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
+        with shuffles_freed(spark):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-        release_shuffles(spark)
     return docs
