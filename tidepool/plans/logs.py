@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import hour_start
 from tidepool.operators.rows import fail_on_reason, keep_rows
+from tidepool.operators.scan import bucketed_scan
 from tidepool.operators.windows import tumbling_count
 from tidepool.sources.logs import LINE_ID, parse_log_line, scanned_lines, visible
 from tidepool.sources.tables import read_table
@@ -78,6 +79,35 @@ def log_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("files"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
 
 
+def log_file_copies(spark: SparkSession, tables_dir: str, lines_per_range: int = 100_000) -> DataFrame:
+    """For every file, how many of its first lines an earlier file begins with too.
+
+    Finds rotated, grown and renamed copies, whose lines would count twice.  Lines are
+    compared to the letter and in order; files go by time of change, then path.
+    ``copy_of`` is the earliest file that begins with the ``repeated`` lines, or null.
+
+    Every beginning of a file gets a digest: a running sum of 95-bit hashes, each of a line
+    and its place.  Equal beginnings then meet in one aggregate, so files are never
+    compared in pairs, and a long file is summed in ranges of its lines.
+    """
+    file = ["file_path", "file_modified"]
+    stretch = (F.col("line_no") / lines_per_range).cast("long")
+    lines = scanned_lines(log_lines(spark, tables_dir)).select(*LINE_ID, "value")
+    placed = bucketed_scan(lines, file, ["line_no"], stretch, F.lit(1).cast("long"), "place")
+    high = F.xxhash64(F.lit(1), "place", "value").cast("decimal(19,0)") * F.lit(2**32).cast("decimal(10,0)")
+    low = F.xxhash64(F.lit(2), "place", "value").bitwiseAND(F.lit(2**32 - 1)).cast("decimal(10,0)")
+    hashed = placed.select(*LINE_ID, "place", (high + low).cast("decimal(30,0)").alias("hash"))
+    beginnings = bucketed_scan(hashed, file, ["line_no"], stretch, F.col("hash"), "digest") \
+        .select(F.struct("file_modified", "file_path").alias("file"), "place", "digest").checkpoint()
+
+    shared = beginnings.groupBy("place", "digest").agg(F.min("file").alias("first"), F.count(F.lit(1)).alias("files")).where("files > 1")
+    copies = beginnings.join(shared, ["place", "digest"]).where("first < file") \
+        .groupBy("file").agg(F.max("place").alias("repeated"), F.max_by("first", "place").alias("first"))
+    return beginnings.groupBy("file").agg(F.count(F.lit(1)).alias("lines")).join(copies, "file", "left").select(
+        "file.file_path", "file.file_modified", "lines", F.coalesce("repeated", F.lit(0).cast("long")).alias("repeated"),
+        F.col("first.file_path").alias("copy_of"), F.col("first.file_modified").alias("copy_of_modified"))
+
+
 def log_level_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per level key and hour of arrival, with the key's share of the hour.
 
@@ -197,3 +227,25 @@ LOG_MESSAGE_TEMPLATES_SQL = _PARSED_SQL + """
 SELECT key, template, count(*) AS lines, count(DISTINCT (file_path, file_modified)) AS files, min(ts_ms) AS first_ms, max(ts_ms) AS last_ms
 FROM t GROUP BY ALL
 """
+
+LOG_FILE_COPIES_SQL = """
+WITH l AS (
+  SELECT DISTINCT ON (file_path, file_modified, line_no) file_path, file_modified, line_no, value
+  FROM log_lines WHERE NOT regexp_matches(file_path, '(^|/)[._]')
+), n AS (
+  SELECT {'m': file_modified, 'p': file_path} AS file, value,
+    row_number() OVER (PARTITION BY file_path, file_modified ORDER BY line_no) AS place FROM l
+), same AS (
+  SELECT b.file AS file, a.file AS earlier, a.place,
+    row_number() OVER (PARTITION BY a.file, b.file ORDER BY a.place) AS nth
+  FROM n a JOIN n b ON a.place = b.place AND a.value = b.value AND a.file < b.file
+), common AS (
+  SELECT file, earlier, max(place) AS repeated FROM same WHERE nth = place GROUP BY ALL
+), best AS (
+  SELECT file, repeated, earlier FROM common
+  QUALIFY row_number() OVER (PARTITION BY file ORDER BY repeated DESC, earlier) = 1
+)
+SELECT file.p AS file_path, file.m AS file_modified, lines, coalesce(repeated, 0) AS repeated,
+  earlier.p AS copy_of, earlier.m AS copy_of_modified
+FROM (SELECT file, count(*) AS lines FROM n GROUP BY file) LEFT JOIN best USING (file)
+"""

@@ -267,6 +267,30 @@ def reading_outcomes(spark: SparkSession, tables_dir: str, threshold: int = THRE
     return left_out.union(kept).groupBy("day", "outcome").agg(F.sum("messages").cast("long").alias("messages"))
 
 
+def unusual_readings(spark: SparkSession, tables_dir: str, share: int = 99, hours: int = 24) -> DataFrame:
+    """Readings above what was usual at their location, with that limit as ``usual_max``.
+
+    The limit holds for a location and hour.  It is the smallest intensity that at least
+    ``share`` percent of the readings there in the ``hours`` before did not exceed; equal
+    readings each count.  Without such readings there is no limit and nothing is unusual.
+    Readings are first counted per hour and intensity, so a day of a busy location weighs
+    as much as it has different intensities.
+    """
+    hour_us = HOUR_MS * 1000
+    rows = reading_decode(spark, tables_dir).withColumn("_hour", floor_ms(F.unix_micros("arrival"), hour_us)).checkpoint()
+    counts = rows.groupBy("location", "_hour", "intensity").agg(F.count(F.lit(1)).alias("n"))
+    following = F.explode(F.sequence(F.col("_hour") + hour_us, F.col("_hour") + hours * hour_us, F.lit(hour_us)))
+    day = counts.select("location", "intensity", "n", following.alias("_hour")) \
+        .join(rows.select("location", "_hour").distinct(), ["location", "_hour"], "left_semi") \
+        .groupBy("location", "_hour", "intensity").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy("location", "_hour")
+    ranked = day.withColumn("_upto", F.sum("n").over(whole.orderBy("intensity"))).withColumn("_all", F.sum("n").over(whole))
+    limits = ranked.where(F.col("_upto") * 100 >= F.col("_all") * share) \
+        .groupBy("location", "_hour").agg(F.min("intensity").alias("usual_max"))
+    return rows.join(limits, ["location", "_hour"]).where("intensity > usual_max").select(
+        "partition", "offset", "arrival", "user_id", "location", "intensity", "usual_max")
+
+
 # Upper bounds (ms) of the gap classes in the session gap profile; the last class is open.
 GAP_CLASSES_MS = [1_000, 5_000, 60_000, 3_600_000]
 
@@ -711,3 +735,15 @@ LOCATION_MOVES_SQL = _SESSIONS_SQL + """
 )
 SELECT *, moves / sum(moves) OVER (PARTITION BY from_location) AS share FROM pairs
 """
+
+UNUSUAL_READINGS_SQL = _DECODED_SQL + """
+, r AS (
+  SELECT *, epoch_us(arrival) // 3600000000 AS h FROM decoded
+), limits AS (
+  SELECT t.location, t.h, list_sort(list(r.intensity))[(99 * count(*) + 99) // 100] AS usual_max
+  FROM (SELECT DISTINCT location, h FROM r) t JOIN r ON r.location = t.location AND r.h BETWEEN t.h - 24 AND t.h - 1
+  GROUP BY ALL
+)
+SELECT "partition", "offset", arrival, user_id, location, intensity, usual_max
+FROM r JOIN limits USING (location, h) WHERE intensity > usual_max
+"""
