@@ -33,7 +33,7 @@ from tidepool.session import ensure_on_executors, run_folder
 from tidepool.sources.tables import read_table
 
 PART_BYTES = 8 << 20
-KNOWN_PAIRS = 500_000
+SPELLED_AT_ONCE = 1 << 16
 SPACE_MARK = "▁"
 ALIGNED = ("part long, doc_id long, n_a long, n_b long, n_groups long, n_links long, "
            "groups_sha256 string, pairs array<long>")
@@ -49,18 +49,9 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class PairNames(dict):
-    """``first|second`` in decimal for pairs of ids, as far as they have come up."""
-
-    def __init__(self, second_size: int) -> None:
-        self.second_size = second_size
-
-    def __missing__(self, pair: int) -> str:
-        if len(self) >= KNOWN_PAIRS:
-            self.clear()
-        first, second = divmod(pair, self.second_size)
-        name = self[pair] = f"{first}|{second}"
-        return name
+def written_ids(count: int, between: str, after: str) -> np.ndarray:
+    """Every id in decimal with ``between`` behind it, then every id with ``after``, in 8 bytes each."""
+    return np.array([f"{i}{mark}" for mark in (between, after) for i in range(count)], "S8").view(np.uint64)
 
 
 class TokenizerPair:
@@ -74,26 +65,34 @@ class TokenizerPair:
                  for token, i in parsed["model"]["vocab"].items() if token not in special}
         self.first = tiktoken.Encoding("first", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.first_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            self.first_bytes[i] = token
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_sizes[list(ranks.values())] = [len(token) for token in ranks]
         pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
-        self.second_bytes = [bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
-                             for i, piece in enumerate(pieces)]
-        self.first_sizes, self.second_sizes = (
-            np.array([len(token) for token in tokens]) for tokens in (self.first_bytes, self.second_bytes))
-        self.names = PairNames(len(self.second_bytes))
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of both tokenizers, or two empty lists where they don't cover the same bytes."""
+        spelled = [bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
+                   for i, piece in enumerate(pieces)]
+        self.second_sizes = np.array([len(piece) for piece in spelled])
+        self.second_starts = np.cumsum(self.second_sizes) - self.second_sizes
+        self.second_data = np.frombuffer(b"".join(spelled), np.uint8)
+        self.first_written = written_ids(len(self.first_sizes), ",", "|")
+        self.second_written = written_ids(len(spelled), ",", ";")
+
+    def spell(self, second: np.ndarray) -> bytes:
+        """The bytes of the second tokenizer's ids, looked up a slice at a time."""
+        slices = (second[i:i + SPELLED_AT_ONCE] for i in range(0, len(second), SPELLED_AT_ONCE))
+        return b"".join(self.second_data[ta.ragged_ranges(self.second_starts[ids], self.second_sizes[ids])].tobytes() for ids in slices)
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of both tokenizers, or two empty arrays where they don't cover the same bytes."""
+        none = np.zeros(0, np.int64)
         texts = [text or "" for text in texts]
-        for text, second in zip(texts, self.second.encode(texts, num_threads=1)):
-            whole = f" {text}".encode()
-            if not text or b"".join(map(self.second_bytes.__getitem__, second)) != whole:
-                yield [], []
+        for text, ids in zip(texts, self.second.encode(texts, num_threads=1)):
+            whole, second = f" {text}".encode(), np.array(ids, np.int64)
+            if not text or self.spell(second) != whole:
+                yield none, none
                 continue
-            first = self.first.encode_ordinary(f" {text}")
-            yield (first, second) if b"".join(map(self.first_bytes.__getitem__, first)) == whole else ([], [])
+            first = self.first.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
+            # These tokens are cut from the text itself, so they cover it if they are as long.
+            yield (first, second) if self.first_sizes[first].sum() == len(whole) else (none, none)
 
 
 def irregular_groups(first: list[int], second: list[int]) -> list[tuple[int, int, int, int]]:
@@ -143,25 +142,37 @@ def _shared_pair(vocabulary: str, model: bytes) -> TokenizerPair:
     return TokenizerPair(vocabulary, model)
 
 
-def _describe(pair: TokenizerPair, first: list[int], second: list[int]) -> tuple:
+def closing_tokens(count: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Which tokens are the last of their group, if all outside ``starts`` to ``stops`` stand alone."""
+    change = np.zeros(count, np.int8)
+    change[starts] += 1
+    change[stops - 1] -= 1
+    return np.cumsum(change, dtype=np.int8) == 0
+
+
+def write_groups(pair: TokenizerPair, first: np.ndarray, second: np.ndarray, closing: np.ndarray, closing_too: np.ndarray) -> bytes:
+    """All groups as ``a1,a2|b1;a3|b2,b3``, from the ids and which of them close a group."""
+    stops, stops_too = np.flatnonzero(closing) + 1, np.flatnonzero(closing_too) + 1
+    # A token stands behind those of its own kind and of the other kind's groups before it.
+    place = np.arange(len(first)) + np.repeat(np.append(0, stops_too[:-1]), np.diff(stops, prepend=0))
+    place_too = np.arange(len(second)) + np.repeat(stops, np.diff(stops_too, prepend=0))
+    written = np.empty(len(first) + len(second), np.uint64)
+    written[place] = pair.first_written[first + closing * len(pair.first_sizes)]
+    written[place_too] = pair.second_written[second + closing_too * len(pair.second_sizes)]
+    return written.tobytes().translate(None, b"\0")[:-1]
+
+
+def _describe(pair: TokenizerPair, first: np.ndarray, second: np.ndarray) -> tuple:
     """Tokens, groups, links, digest of the groups, and the id pair of every link."""
-    if not first:
-        return 0, 0, 0, 0, "", np.zeros(0, np.int64)
-    a, b = np.array(first), np.array(second)
-    ends, others = np.cumsum(pair.first_sizes[a]), np.cumsum(pair.second_sizes[b])
+    if not len(first):
+        return 0, 0, 0, 0, "", first
+    ends, others = np.cumsum(pair.first_sizes[first]), np.cumsum(pair.second_sizes[second])
     left, right = links(ends, others)
-    pairs = a[left] * len(pair.second_bytes) + b[right]
-    names = list(map(pair.names.__getitem__, pairs.tolist()))
-    said, done, link = [], 0, 0
-    for start, stop, begin, end in irregular_groups(ends.tolist(), others.tolist()):
-        said += names[link:link + start - done]
-        said.append(f"{','.join(map(str, first[start:stop]))}|{','.join(map(str, second[begin:end]))}")
-        # A group has one link fewer than tokens of both kinds.
-        link += start - done + (stop - start) + (end - begin) - 1
-        done = stop
-    said += names[link:]
-    digest = hashlib.sha256(";".join(said).encode()).hexdigest()
-    return len(first), len(second), len(said), len(pairs), digest, pairs
+    pairs = first[left] * len(pair.second_sizes) + second[right]
+    groups = np.array(irregular_groups(ends.tolist(), others.tolist()), np.int64).reshape(-1, 4).T
+    closing, closing_too = closing_tokens(len(first), *groups[:2]), closing_tokens(len(second), *groups[2:])
+    digest = hashlib.sha256(write_groups(pair, first, second, closing, closing_too)).hexdigest()
+    return len(first), len(second), int(closing.sum()), len(pairs), digest, pairs
 
 
 def _read(path: str) -> bytes:
