@@ -38,8 +38,8 @@ def test_limit_is_the_99th_of_a_hundred(spark, tmp_path, shift):
     asked = [(3600, "a", 99 + shift), (3601, "a", 100 + shift), (3602, "b", 900 + shift), (25 * 3600 - 1, "a", 200 + shift), (49 * 3600, "a", 999 + shift)]
     write_readings(spark, tmp_path, day + asked)
     got = {(r.offset, r.usual_max - shift) for r in readings.unusual_readings(spark, str(tmp_path)).collect()}
-    # The last one has no reading in the 24 hours before its hour but the one at 25 h - 1 s, just outside.
-    assert got == {(101, 99), (103, 99 + (102 * 99 + 99) // 100 - 100)}
+    # The 24 hours before the last reading's hour start a second after the reading before it.
+    assert got == {(101, 99), (103, 100)}
 
 
 def test_silences_by_hand(spark, tmp_path):
