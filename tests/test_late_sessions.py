@@ -82,6 +82,18 @@ def test_both_jobs_share_one_read_and_one_index(spark):
     assert {(r.offset, r.reason) for r in rejected.collect()} == {(3, "empty_id"), (5, "id_too_long")}
 
 
+def test_batches_of_a_stream_are_handled_adaptively(spark):
+    folder = run_folder(spark, "t-adaptive")
+    frame(spark, [message(0, "1,a,8", 0), message(1, "1,a,8", 1), message(2, "2,a,1", 60)]).write.parquet(f"{folder}/input")
+    seen = []
+
+    def note(docs, batch_id):
+        seen.append((docs.sparkSession.conf.get("spark.sql.adaptive.enabled"), [r.id for r in docs.collect()]))
+
+    alerts.run_session_alerts(spark, folder_stream(spark, f"{folder}/input", frame(spark, []).schema), folder, index_writer=note)
+    assert seen == [("true", ["(1,a,8,2)"])]
+
+
 def test_running_job_takes_in_new_messages(spark):
     folder = run_folder(spark, "t-running-alerts")
     frame(spark, [message(0, "1,a,8", 0), message(1, "1,a,8", 1)]).write.parquet(f"{folder}/input")

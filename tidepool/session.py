@@ -66,6 +66,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Within the block, queries run adaptively.
+
+    Spark turns this off for a stream with state, and so for all that is done with its
+    batches, which are plain tables.
+    """
+    with _settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        yield
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within the block, shuffle files go as soon as the query that wrote them has ended.
@@ -74,15 +100,8 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     large queries whose result is written or checkpointed; a DataFrame of the block that
     runs a second time shuffles again.
     """
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
+    with _settings(spark, {FREE_SHUFFLES: "true"}):
         yield
-    finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

@@ -18,14 +18,19 @@ from tidepool.session import path_exists
 
 
 class UpsertSink:
-    """``foreachBatch`` target keeping the newest row per ``keys`` under ``path``."""
+    """``foreachBatch`` target keeping the newest row per ``keys`` under ``path``.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    ``unique`` says that no batch holds a key twice, so that batches are written as they are.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], unique: bool = False):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.unique = unique
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(self.keys).write.mode("overwrite") \
+        rows = batch if self.unique else batch.dropDuplicates(self.keys)
+        rows.write.mode("overwrite") \
             .parquet(f"{self.path}/batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -19,7 +19,7 @@ from tidepool.operators.index import id_rejects
 from tidepool.operators.rows import keep_rows
 from tidepool.operators.sessions import merge_sessions, sessionize
 from tidepool.plans.readings import MIN_READINGS, SESSION_GAP, THRESHOLD, summary_text
-from tidepool.session import run_folder
+from tidepool.session import adaptive, run_folder
 from tidepool.sinks.changes import ChangeLog
 from tidepool.sinks.upsert import UpsertSink
 from tidepool.sources.messages import MESSAGE_ID, malformed_readings, message_text, readings
@@ -29,6 +29,7 @@ from tidepool.streaming.sources import table_stream
 
 KEYS = ["user_id", "location"]
 SESSION = ["first_us", "last_us", "total", "n"]
+CLOCK = "batch long, latest_us long"
 
 
 class AlertIndex:
@@ -49,41 +50,40 @@ class AlertIndex:
         self.sessions = ChangeLog(f"{folder}/sessions", "user_id long, location string, first_us long, last_us long, "
                                                         "total decimal(30,0), n long, closed boolean")
         self.documents = ChangeLog(f"{folder}/documents", "id string")
-        self.clock = UpsertSink(f"{folder}/clock", ["batch"])
+        self.clock = UpsertSink(f"{folder}/clock", ["batch"], unique=True)
         self.query: StreamingQuery | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with adaptive(batch.sparkSession):
+            self._take_in(batch, batch_id)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = self._batches(spark).where(F.col("batch") < batch_id).select("latest_us")
-        now = seen.union(batch.select(F.max(F.unix_micros("timestamp")))).agg(F.max("latest_us").alias("latest_us"))
-        self.clock(now.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        latest = self._batches(spark).where(F.col("batch") == batch_id).first().latest_us
+        latest = seen.union(batch.select(F.max(F.unix_micros("timestamp")))).agg(F.max("latest_us")).first()[0]
+        self.clock(spark.createDataFrame([(batch_id, latest)], CLOCK), batch_id)
 
         intense = keep_rows(readings(batch), F.col("intensity") > self.threshold)
         new = sessionize(intense, KEYS, F.unix_micros("arrival"), F.col("intensity"), self.gap_us, bucket_ms=600_000_000) \
-            .select(*KEYS, F.col("first_ms").alias("first_us"), F.col("last_ms").alias("last_us"), "total", "n").persist()
-        try:
-            self._update(new, batch_id, F.lit(latest))
-        finally:
-            new.unpersist()
+            .select(*KEYS, F.col("first_ms").alias("first_us"), F.col("last_ms").alias("last_us"),
+                    F.col("total").cast("decimal(30,0)").alias("total"), F.col("n").cast("long").alias("n")).checkpoint()
+        self._update(new, batch_id, F.lit(latest))
 
     def _batches(self, spark: SparkSession) -> DataFrame:
-        return self.clock.latest(spark, "batch long, latest_us long")
+        return self.clock.latest(spark, CLOCK)
 
     def _update(self, new: DataFrame, batch_id: int, now: Column) -> None:
         """Merge sessions into the stored ones, close those that ended before ``now``, and write their documents."""
         spark = new.sparkSession
         reach = new.groupBy(*KEYS).agg((F.min("first_us") - self.gap_us).alias("low"), (F.max("last_us") + self.gap_us).alias("high"))
         stored = self.sessions.counts(spark, before=batch_id).drop("count", "changed_at").join(reach, KEYS, "left")
-        taken = stored.where("NOT closed OR (last_us >= low AND first_us <= high)").drop("low", "high").persist()
-        parts = taken.select(*KEYS, *SESSION).unionByName(new).persist()
-        try:
-            merged = merge_sessions(parts, KEYS, self.gap_us) \
-                .withColumn("closed", F.coalesce(F.col("last_us") + self.gap_us < now, F.lit(False)))
-            self.sessions(taken.withColumn("change", F.lit(-1)).unionByName(merged.withColumn("change", F.lit(1))), batch_id)
-        finally:
-            parts.unpersist()
-            taken.unpersist()
+        taken = stored.where("NOT closed OR (last_us >= low AND first_us <= high)").drop("low", "high").checkpoint()
+        # The new sessions of a key are apart from each other; only stored ones can join them.
+        met = taken.select(*KEYS).distinct()
+        parts = taken.select(*KEYS, *SESSION).unionByName(new.join(met, KEYS, "left_semi"))
+        merged = merge_sessions(parts, KEYS, self.gap_us).unionByName(new.join(met, KEYS, "left_anti")) \
+            .withColumn("closed", F.coalesce(F.col("last_us") + self.gap_us < now, F.lit(False)))
+        self.sessions(taken.withColumn("change", F.lit(-1)).unionByName(merged.withColumn("change", F.lit(1))), batch_id)
 
         changed = self.sessions.batch(spark, batch_id).where("closed")
         written = changed.where(F.col("n") >= self.min_readings).select(self._text().alias("id"), "change")
@@ -124,8 +124,8 @@ def split_messages(folder: str, tap: bool, quarantine: bool) -> BatchSink:
     Both outputs are keyed by message id.  Texts may hold newlines, which a file of lines
     cannot represent.
     """
-    lines = UpsertSink(f"{folder}/raw_lines", MESSAGE_ID)
-    malformed = UpsertSink(f"{folder}/quarantine", MESSAGE_ID)
+    lines = UpsertSink(f"{folder}/raw_lines", MESSAGE_ID, unique=True)
+    malformed = UpsertSink(f"{folder}/quarantine", MESSAGE_ID, unique=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if tap:
@@ -179,7 +179,7 @@ class MessageTexts:
 
     def __init__(self, folder: str):
         self.texts = ChangeLog(f"{folder}/texts", "id string")
-        self.rejects = UpsertSink(f"{folder}/rejected", MESSAGE_ID)
+        self.rejects = UpsertSink(f"{folder}/rejected", MESSAGE_ID, unique=True)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         texts = batch.where(F.col("value").isNotNull()).select(*MESSAGE_ID, message_text(F.col("value")).alias("id"))
