@@ -25,6 +25,7 @@ from tidepool.operators.occupancy import hourly_levels
 from tidepool.operators.rows import keep_rows
 from tidepool.operators.scan import bucketed_scan
 from tidepool.operators.sessions import SESSION_ID, overlap_groups, session_parts, sessionize
+from tidepool.session import checkpoint_root, small_tasks
 from tidepool.sources.messages import (MESSAGE_ID, distinct_messages, malformed_readings,
                                        message_text, parse_readings, readings)
 from tidepool.sources.tables import read_table
@@ -375,14 +376,20 @@ def producer_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, tables_dir: str,
                         offsets_per_range: int = 100_000) -> DataFrame:
-    """Messages whose timestamp is behind the largest timestamp of lower offsets."""
+    """Messages whose timestamp is behind the largest timestamp of lower offsets.
+
+    A copy of a message changes no maximum, so only late messages are rid of copies.
+    """
     msgs = messages(spark, tables_dir).select(
         *MESSAGE_ID, F.unix_millis("timestamp").alias("ts_ms"))
     scanned = bucketed_scan(msgs, ["topic", "partition"], ["offset"],
                             (F.col("offset") / offsets_per_range).cast("long"),
-                            F.col("ts_ms"), "_before", how="max", frame="before",
-                            distinct_on=["offset"])
-    return scanned.where(F.col("_before") > F.col("ts_ms")).select(
+                            F.col("ts_ms"), "_before", how="max", frame="before")
+    late = scanned.where(F.col("_before") > F.col("ts_ms"))
+    checkpoint_root(spark)
+    with small_tasks(spark):
+        late = late.checkpoint()
+    return late.dropDuplicates(MESSAGE_ID).select(
         "partition", "offset", (F.col("_before") - F.col("ts_ms")).alias("lag_ms"))
 
 

@@ -64,6 +64,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @contextmanager
@@ -81,6 +84,19 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, partitions: int = 1000) -> Iterator[None]:
+    """Within the block, queries that start and end there shuffle into more and smaller partitions.
+
+    Adaptive execution joins partitions by their compressed size.  Rows of numbers and
+    repeated names compress well, so the usual size holds millions of them, which a task
+    that sorts them has to keep in memory.
+    """
+    first = max(partitions, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    with _settings(spark, {FIRST_PARTITIONS: str(first), PARTITION_BYTES: "8m"}):
+        yield
+
+
 @contextmanager
 def adaptive(spark: SparkSession) -> Iterator[None]:
     """Within the block, queries run adaptively.
