@@ -38,6 +38,6 @@ def sizes_at_checkpoints(spark, monkeypatch, query, tables):
     return sizes
 
 
-@pytest.mark.parametrize("query", [readings.late_message_report])
+@pytest.mark.parametrize("query", [readings.late_message_report, readings.session_summaries])
 def test_topic_is_sorted_in_small_tasks(spark, odd, monkeypatch, query):
     assert "8m" in sizes_at_checkpoints(spark, monkeypatch, query, odd)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import floor_ms
-from tidepool.session import checkpoint_root
+from tidepool.session import checkpoint_root, small_tasks
 
 _U = Window.unboundedPreceding
 
@@ -80,7 +80,8 @@ def session_parts(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Co
     # Checkpointing them to the shared checkpoint folder computes the input
     # scan, parse and shuffle once, and cuts the lineage at this point.
     checkpoint_root(df.sparkSession)
-    partials = partials.checkpoint()
+    with small_tasks(df.sparkSession):
+        partials = partials.checkpoint()
 
     # Stitch: the first local session of a bucket continues the last session of
     # the previous non-empty bucket when the step between them is <= gap.
