@@ -211,6 +211,26 @@ def test_toxicity_features_come_from_the_text_alone():
     assert features(texts) == [pytest.approx(row) for row in alone]
 
 
+def test_texts_travel_once_when_toxic_ones_are_dropped(spark, monkeypatch):
+    rows = [(i, ("you awful fool " if i % 2 else "what a fine day ") * 2000, "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    features = toxicity._features
+
+    def checked(*args, **settings):
+        run = features(*args, **settings)
+
+        def once(batches):
+            for batch in batches:
+                assert batch.nbytes < 1.5 * batch.column("text").nbytes
+                yield from run([batch])
+        return once
+
+    monkeypatch.setattr(toxicity, "_features", checked)
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == rows[::2]
+
+
 def test_operators_on_empty_tables(docs):
     empty = docs.limit(0)
     assert suffix_dedup.remove_repeated_passages(empty).isEmpty() and block_dedup.keep_new_words(empty).isEmpty()

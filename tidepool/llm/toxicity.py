@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from tidepool.llm import text_arrays as ta
 from tidepool.session import checkpoint_root, ensure_on_executors
@@ -55,8 +55,8 @@ def _word_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
              pa.array(np.bincount(slot, minlength=len(names)))], ["word", "toxic", "texts"])
 
 
-def _features(lexicon: tuple[np.ndarray, np.ndarray]):
-    """Feature rows for ``doc_id, text`` and whatever columns follow."""
+def _features(lexicon: tuple[np.ndarray, np.ndarray], keep_text: bool = False):
+    """Features of the text in the second column, after the other columns and, if asked for, the text."""
     second_person = np.sort(_word_table(pa.array([SECOND_PERSON]))[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +86,8 @@ def _features(lexicon: tuple[np.ndarray, np.ndarray]):
                 per_text(hit & addressed, first) / n_words, per_text(_CAPITAL[data], offsets) / n_bytes,
                 per_text(_SHOUT[data], offsets) / n_bytes, per_text(disguised, offsets) / n_words, np.log1p(np.diff(first))], 1)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]), pa.array(table.ravel()))
-            yield pa.RecordBatch.from_arrays([block.column(0), *block.columns[2:], lists],
-                                             [block.schema.names[0], *block.schema.names[2:], "features"])
+            kept = block if keep_text else block.drop_columns(block.schema.names[1])
+            yield kept.append_column("features", lists)
     return run
 
 
@@ -168,11 +168,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     if model.trees is None:
         return docs if model.constant < threshold else docs.limit(0)
     ensure_on_executors(docs.sparkSession)
-    carried = StructType().add("doc_id", LongType()).add("row", docs.schema).add("features", ArrayType(DoubleType()))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*docs.columns).alias("row")) \
-        .mapInArrow(_features(model.lexicon), carried)
+    # Texts make up nearly all of a row, so they travel once: to be scored and to be kept.
+    others = [field for field in docs.schema if field.name != "text"]
+    carried = StructType().add("row", StructType(others)).add("text", docs.schema["text"].dataType).add("features", ArrayType(DoubleType()))
+    rows = docs.select(F.struct(*[field.name for field in others]).alias("row"), "text") \
+        .mapInArrow(_features(model.lexicon, keep_text=True), carried)
     scored = model.calibration.transform(_tree_score(model.trees, rows))
-    return scored.where(F.col("calibrated") * 0.999 + F.col("raw") * 0.001 < threshold).select("row.*")
+    return scored.where(F.col("calibrated") * 0.999 + F.col("raw") * 0.001 < threshold) \
+        .select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
