@@ -41,3 +41,8 @@ def sizes_at_checkpoints(spark, monkeypatch, query, tables):
 @pytest.mark.parametrize("query", [readings.late_message_report, readings.session_summaries])
 def test_topic_is_sorted_in_small_tasks(spark, odd, monkeypatch, query):
     assert "8m" in sizes_at_checkpoints(spark, monkeypatch, query, odd)
+
+
+@pytest.mark.parametrize("query, steps", [(readings.session_summaries, 2)])
+def test_sessions_are_put_together_in_small_tasks(spark, odd, monkeypatch, query, steps):
+    assert sizes_at_checkpoints(spark, monkeypatch, query, odd).count("8m") == steps

@@ -41,11 +41,14 @@ def sessionize(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Colum
     copies of an input row (e.g. a message's topic, partition and offset);
     copies are removed inside the session shuffle.  ``bucket_ms`` sets how
     finely a key's time line is split across tasks; results do not depend on it.
+    The sessions are checkpointed, so they can be read again at no cost.
     """
-    parts = session_parts(df, keys, time_ms, value, gap_ms, bucket_ms, distinct_on)
-    return parts.groupBy(*keys, *SESSION_ID).agg(
+    parts = _session_parts(df, keys, time_ms, value, gap_ms, bucket_ms, distinct_on)
+    sessions = parts.groupBy(*keys, *SESSION_ID).agg(
         F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
         F.sum("total").alias("total"), F.sum("n").alias("n")).drop(*SESSION_ID)
+    with small_tasks(df.sparkSession):
+        return sessions.checkpoint()
 
 
 def session_parts(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Column,
@@ -58,6 +61,11 @@ def session_parts(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Co
     the epoch, every part lies within one hour and one day if ``bucket_ms``
     divides an hour.
     """
+    return _session_parts(df, keys, time_ms, value, gap_ms, bucket_ms, distinct_on)
+
+
+def _session_parts(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Column, gap_ms: int,
+                   bucket_ms: int, distinct_on: Sequence[str] | None) -> DataFrame:
     keys = list(keys)
     parts = [*keys, "_s_b"]
     d = df.select(*keys, *(distinct_on or []), time_ms.alias("_s_t"), value.alias("_s_v"))

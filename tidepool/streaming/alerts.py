@@ -66,7 +66,7 @@ class AlertIndex:
         intense = keep_rows(readings(batch), F.col("intensity") > self.threshold)
         new = sessionize(intense, KEYS, F.unix_micros("arrival"), F.col("intensity"), self.gap_us, bucket_ms=600_000_000) \
             .select(*KEYS, F.col("first_ms").alias("first_us"), F.col("last_ms").alias("last_us"),
-                    F.col("total").cast("decimal(30,0)").alias("total"), F.col("n").cast("long").alias("n")).checkpoint()
+                    F.col("total").cast("decimal(30,0)").alias("total"), F.col("n").cast("long").alias("n"))
         self._update(new, batch_id, F.lit(latest))
 
     def _batches(self, spark: SparkSession) -> DataFrame:
