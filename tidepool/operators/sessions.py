@@ -59,9 +59,11 @@ def session_parts(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Co
     Columns are those of a session, and ``SESSION_ID``, which together with
     ``keys`` tells to which session a part belongs.  As ranges are aligned to
     the epoch, every part lies within one hour and one day if ``bucket_ms``
-    divides an hour.
+    divides an hour.  The parts are checkpointed.
     """
-    return _session_parts(df, keys, time_ms, value, gap_ms, bucket_ms, distinct_on)
+    parts = _session_parts(df, keys, time_ms, value, gap_ms, bucket_ms, distinct_on)
+    with small_tasks(df.sparkSession):
+        return parts.checkpoint()
 
 
 def _session_parts(df: DataFrame, keys: Sequence[str], time_ms: Column, value: Column, gap_ms: int,
