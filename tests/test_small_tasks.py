@@ -43,6 +43,6 @@ def test_topic_is_sorted_in_small_tasks(spark, odd, monkeypatch, query):
     assert "8m" in sizes_at_checkpoints(spark, monkeypatch, query, odd)
 
 
-@pytest.mark.parametrize("query, steps", [(readings.session_summaries, 2), (readings.reading_outcomes, 2)])
+@pytest.mark.parametrize("query, steps", [(readings.session_summaries, 2), (readings.reading_outcomes, 2), (readings.co_location_groups, 3)])
 def test_sessions_are_put_together_in_small_tasks(spark, odd, monkeypatch, query, steps):
     assert sizes_at_checkpoints(spark, monkeypatch, query, odd).count("8m") == steps

@@ -192,10 +192,11 @@ def co_location_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     (no pairs are formed); each group links its users to its smallest user,
     and connected components over those links give ``group_id``.
     """
-    sess = session_summaries(spark, tables_dir) \
-        .select("user_id", "location", "session_start", "session_end").checkpoint()
+    sess = session_summaries(spark, tables_dir).select("user_id", "location", "session_start", "session_end")
     grouped = overlap_groups(sess, ["location"], F.unix_micros("session_start"),
                              F.unix_micros("session_end"), output="group_start")
+    with small_tasks(spark):
+        grouped = grouped.checkpoint()
     roots = grouped.groupBy("location", "group_start").agg(F.min("user_id").alias("root"))
     edges = grouped.join(roots, ["location", "group_start"]) \
         .select(F.col("user_id").alias("src"), F.col("root").alias("dst")) \
