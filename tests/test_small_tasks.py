@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidepool.plans import readings
 from tidepool.session import FIRST_PARTITIONS, PARTITION_BYTES, small_tasks
 
+BYPASS_LIMIT = 200  # Spark's default for spark.shuffle.sort.bypassMergeThreshold
+
 
 def test_compressible_rows_are_spread_over_more_tasks(spark):
     def tasks():
@@ -25,6 +27,24 @@ def test_compressible_rows_are_spread_over_more_tasks(spark):
     assert spark.conf.get(FIRST_PARTITIONS, None) is None
 
 
+def test_tasks_that_read_files_keep_few_rows(spark, tmp_path):
+    spark.range(3_000_000).select(F.rand(1).alias("x")).coalesce(1) \
+        .write.option("parquet.block.size", 1_000_000).parquet(f"{tmp_path}/rows")
+
+    def parts():
+        return spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions()
+
+    fewest = "spark.sql.files.minPartitionNum"
+    spark.conf.set(fewest, "1")
+    try:
+        assert parts() == 1
+        with small_tasks(spark):
+            assert parts() > 1
+            assert int(spark.conf.get(FIRST_PARTITIONS)) <= BYPASS_LIMIT  # above it, a task keeps all it writes
+    finally:
+        spark.conf.unset(fewest)
+
+
 def sizes_at_checkpoints(spark, monkeypatch, query, tables):
     frame = type(spark.range(1))
     checkpoint, sizes = frame.checkpoint, []

@@ -67,6 +67,7 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @contextmanager
@@ -85,15 +86,20 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession, partitions: int = 1000) -> Iterator[None]:
-    """Within the block, queries that start and end there shuffle into more and smaller partitions.
+def small_tasks(spark: SparkSession, partitions: int = 200) -> Iterator[None]:
+    """Within the block, queries that start and end there read files in small parts and shuffle into small partitions.
 
     Adaptive execution joins partitions by their compressed size.  Rows of numbers and
     repeated names compress well, so the usual size holds millions of them, which a task
     that sorts them has to keep in memory.
+
+    A task that shuffles into more than 200 partitions (``spark.shuffle.sort.bypassMergeThreshold``)
+    also keeps all rows that it writes in memory; up to 200, it writes them out at once.  Input that
+    needs more has ``spark.sql.shuffle.partitions`` set higher, and then small parts of files
+    limit what a task keeps.
     """
     first = max(partitions, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    with _settings(spark, {FIRST_PARTITIONS: str(first), PARTITION_BYTES: "8m"}):
+    with _settings(spark, {FIRST_PARTITIONS: str(first), PARTITION_BYTES: "8m", SPLIT_BYTES: "16m"}):
         yield
 
 
