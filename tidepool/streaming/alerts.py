@@ -21,10 +21,11 @@ from tidepool.operators.sessions import merge_sessions, sessionize
 from tidepool.plans.readings import MIN_READINGS, SESSION_GAP, THRESHOLD, summary_text
 from tidepool.session import adaptive, run_folder
 from tidepool.sinks.changes import ChangeLog
+from tidepool.sinks.once import StoredOnce
 from tidepool.sinks.upsert import UpsertSink
 from tidepool.sources.messages import MESSAGE_ID, malformed_readings, message_text, readings
 from tidepool.sources.tables import read_table
-from tidepool.streaming.runner import BatchSink, fan_out, start
+from tidepool.streaming.runner import BatchSink, start
 from tidepool.streaming.sources import table_stream
 
 KEYS = ["user_id", "location"]
@@ -146,17 +147,16 @@ def run_session_alerts(spark: SparkSession, messages: DataFrame, folder: str,
     :class:`AlertIndex`, ``raw_lines`` (every message text) and ``quarantine`` (malformed
     messages with the reason), both read through an :class:`UpsertSink` keyed by message
     id.  ``also`` gets the same batches of messages.  A message that is delivered again
-    counts once, however late; the ids seen are stream state, so long-running jobs should
-    keep state in RocksDB (see ``build_session``).
+    counts once, however late: ``messages`` holds each as it first came.
 
     With ``every`` the job keeps running until ``query`` of the returned index is stopped;
     otherwise it ends with what is available, and ``end_of_input`` then closes all sessions.
     """
     index = AlertIndex(folder, index_writer=index_writer)
     side = split_messages(folder, tap, quarantine) if tap or quarantine else None
-    # The index comes last, and more than one sink makes the batch computed only once.
-    write = fan_out(side or (lambda batch, batch_id: None), also, index)
-    index.query = start(messages.dropDuplicates(MESSAGE_ID), folder, write, "append", "messages", every)
+    # Offsets first: messages are sorted by them, and most topic names are equal.
+    write = StoredOnce(f"{folder}/messages", ["offset", "partition", "topic"], side, also, index)
+    index.query = start(messages, folder, write, "append", "messages", every)
     if not every:
         index.query.awaitTermination()
         if end_of_input:
