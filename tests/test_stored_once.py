@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tidepool.session import run_folder
 from tidepool.sinks.once import StoredOnce
 from tidepool.streaming import alerts
@@ -19,11 +21,12 @@ def test_rows_are_handed_on_once(spark):
     assert seen == [first, (1, ["three"]), (1, ["three"]), (2, []), first]
 
 
-def test_session_job_keeps_no_message_ids_as_stream_state(spark, odd):
+def test_session_job_keeps_no_message_ids_as_stream_state(spark):
     folder = run_folder(spark, "t-stateless")
-    messages = spark.read.parquet(f"{odd}/reading_messages.parquet")
+    # Made-up messages, the last of which is delivered twice.
+    messages = spark.createDataFrame([(bytearray(b"1,a,8"), "t", 0, n, dt.datetime(2026, 3, 4, 0, 0, n)) for n in (0, 1, 2, 2)],
+                                     "value binary, topic string, partition int, offset long, timestamp timestamp")
     messages.write.parquet(f"{folder}/input")
     index = alerts.run_session_alerts(spark, folder_stream(spark, f"{folder}/input", messages.schema), folder)
     assert index.query.lastProgress.stateOperators == []
-    ids = ["topic", "partition", "offset"]
-    assert spark.read.parquet(f"{folder}/messages").count() == messages.select(*ids).distinct().count()
+    assert sorted(r.offset for r in spark.read.parquet(f"{folder}/messages").collect()) == [0, 1, 2]
